@@ -41,7 +41,7 @@ def with_neighbours(
     new shuffle.
     """
     values = list(values)
-    sort_key = [*order, *values]
+    sort_key = [*order, *[v for v in values if v not in order]]
     framed = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in sort_key])
     row = F.struct(*[F.col(v) for v in values])
