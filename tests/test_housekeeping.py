@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, database, duck, spark_rows
+from helpers import assert_same_rows, database, duck, spark_rows
 from vigilo.jobs import housekeeping as jobs
 from vigilo.operators import housekeeping as hk
 

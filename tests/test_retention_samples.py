@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, database, duck, spark_rows
+from helpers import assert_same_rows, database, duck, spark_rows
 from vigilo.functions.calendar import months_before, partition_columns, partition_label, retention_cutoff
 from vigilo.jobs import retention, samples
 from vigilo.operators import samples as sm

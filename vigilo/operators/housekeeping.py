@@ -31,7 +31,7 @@ TRIGGER_EVENT_PAIRS = ((0, 0), (3, 0))
 
 
 def _keep_or_removed(df: DataFrame, keys: DataFrame, on, removed: bool) -> DataFrame:
-    return df.join(keys, on, "left_anti" if removed else "left_semi")
+    return df.join(keys, on, "left_anti" if removed else "left_semi").select(*df.columns)
 
 
 def select_items(items: DataFrame, hosts: DataFrame, value_type: int) -> DataFrame:
@@ -42,7 +42,7 @@ def select_items(items: DataFrame, hosts: DataFrame, value_type: int) -> DataFra
     """
     live_hosts = hosts.where(F.col("status").isin(*CLEANUP_HOST_STATUS)).select("hostid")
     chosen = items.where((F.col("value_type") == value_type) & F.col("flags").isin(*CLEANUP_FLAGS))
-    return chosen.join(live_hosts, "hostid", "left_semi")
+    return chosen.join(live_hosts, "hostid", "left_semi").select(*items.columns)
 
 
 def _pair_condition(pairs: Sequence[tuple[int, int]]):
@@ -129,7 +129,7 @@ def purge_unkept_samples(
     items, of other value types and flags all survive.
     """
     unkept = unkept_items(items, value_type, retention_column)
-    return samples.join(unkept, "itemid", "left_semi" if removed else "left_anti")
+    return samples.join(unkept, "itemid", "left_semi" if removed else "left_anti").select(*samples.columns)
 
 
 def _split_eligible(samples: DataFrame, eligible: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
