@@ -27,6 +27,15 @@ def local_date(clock: Column, tz: str) -> Column:
     return F.date_from_unix_date(F.floor(local_seconds / F.lit(86400)).cast("int"))
 
 
+def local_time_text(ts: Column, tz: str) -> Column:
+    """``HH:MM:SS YYYY/MM/DD`` wall-clock text of a timestamp in ``tz``."""
+    seconds = F.unix_seconds(F.from_utc_timestamp(ts, tz))
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    tod = F.pmod(seconds, F.lit(86400))
+    clock = F.format_string("%02d:%02d:%02d", (tod / 3600).cast("int"), ((tod / 60) % 60).cast("int"), (tod % 60).cast("int"))
+    return F.concat(clock, F.lit(" "), F.date_format(day, "yyyy/MM/dd"))
+
+
 def local_midnight_epoch(date: Column, tz: str) -> Column:
     """Epoch second of 00:00 local time on a DateType column."""
     wall = F.timestamp_seconds(F.unix_date(date).cast("bigint") * F.lit(86400))

@@ -24,5 +24,5 @@ def read_api_results(responses: DataFrame, fields: Mapping[str, str], body: str
 
 def read_api_files(spark, path: str, fields: Mapping[str, str]) -> DataFrame:
     """The same for response files on disk, one JSON document per file."""
-    bodies = spark.read.option("wholetext", "true").text(path).withColumnRenamed("value", "body")
+    bodies = spark.read.text(path, wholetext=True).withColumnRenamed("value", "body")
     return read_api_results(bodies, fields)
