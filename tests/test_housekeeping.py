@@ -98,3 +98,25 @@ def test_purge_only_exact_zero(spark):
     samples = _samples(spark, [(i, 1, 0, "v") for i in (1, 2, 3, 4, 5)])
     kept = sorted(r.itemid for r in hk.purge_unkept_samples(samples, items, 4).collect())
     assert kept == [2, 4, 5]
+
+
+def test_incremental_matches_full_run(spark):
+    root = database("odd")
+    assert_same_rows(jobs.discard_unchanged_incremental(spark, root), duck(root), jobs.TEXT_SAMPLES_WITHOUT_REPEATS_SQL)
+
+
+def test_incremental_resumes_after_a_stop(spark):
+    from vigilo.plans import incremental
+    from vigilo.sources.store import RunStore
+    from vigilo.sources.tables import read_table
+
+    root = database("odd")
+    text = read_table(spark, root, "mon_history_text")
+    eligible = hk.select_items(read_table(spark, root, "mon_items"), read_table(spark, root, "mon_hosts"), 4)
+    first = RunStore(spark, "incremental-stop")
+    done1 = incremental.discard_unchanged_incremental(first, text, eligible, "Europe/Riga", stop_after=3)
+    resumed = RunStore.at(spark, first.root)
+    done2 = incremental.discard_unchanged_incremental(resumed, text, eligible, "Europe/Riga")
+    assert len(done1) == 3 and not set(done1) & set(done2)
+    got = incremental.incremental_result(resumed, text.columns)
+    assert_same_rows(got, duck(root), jobs.TEXT_SAMPLES_WITHOUT_REPEATS_SQL)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilo.jobs.common import table, write_and_read
+from vigilo.jobs.common import RUN_TZ, table, write_and_read
 from vigilo.operators import housekeeping as hk
+from vigilo.plans import incremental
 from vigilo.sources.store import RunStore
 from vigilo.sources.tables import (
     EVENTS,
@@ -153,3 +154,12 @@ WHERE NOT EXISTS (SELECT 1 FROM flagged f WHERE f.itemid = o.itemid AND f.clock
 UNION ALL
 SELECT * FROM mon_history_text WHERE itemid NOT IN ({_ELIGIBLE_IDS})
 """
+
+
+def discard_unchanged_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The repeat rule applied one local day at a time, with resumable progress."""
+    store = RunStore(spark, "discard-incremental")
+    text = table(spark, root, HISTORY_TEXT)
+    eligible = hk.select_items(table(spark, root, ITEMS), table(spark, root, HOSTS), VALUE_TYPE_TEXT)
+    incremental.discard_unchanged_incremental(store, text, eligible, RUN_TZ)
+    return incremental.incremental_result(store, text.columns)

@@ -77,6 +77,19 @@ class RunStore:
         self.root = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
         self._owned: set[str] = set()
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "RunStore":
+        """A store writing into an existing state folder, e.g. to resume an earlier run.
+
+        Nothing already in ``folder`` counts as created by this run, so it is
+        never removed or overwritten; new files go to fresh names.
+        """
+        store = cls.__new__(cls)
+        store.spark = spark
+        store.root = folder.rstrip("/")
+        store._owned = set()
+        return store
+
     # ------------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *[p.strip("/") for p in parts]])
