@@ -60,41 +60,46 @@ def drop_orphan_events(
     item_pairs: Sequence[tuple[int, int]] = ITEM_EVENT_PAIRS,
     trigger_pairs: Sequence[tuple[int, int]] = TRIGGER_EVENT_PAIRS,
     removed: bool = False,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Events left after removing item and trigger events whose parent is gone.
 
     An event whose ``(source, object)`` is in ``item_pairs`` needs an item
     with ``itemid = objectid``; one in ``trigger_pairs`` needs a trigger.
-    Every other pair is kept whatever ``objectid`` holds.
+    Every other pair is kept whatever ``objectid`` holds.  ``scope`` names
+    columns that separate databases read together (such as ``server`` and
+    ``db``); parents are then looked up within the same database only.
 
     Plan: events are split by pair (a pushed filter); each checked slice
     gets one anti (or semi) join on its parent ids; the unchecked slice
     needs no join at all.  The flapping-trigger skew only affects the join
     key distribution, which a broadcast or AQE's skew split absorbs.
     """
-    item_ids = items.select(F.col("itemid").alias("objectid"))
-    trigger_ids = triggers.select(F.col("triggerid").alias("objectid"))
+    keys = ["objectid", *scope]
+    item_ids = items.select(F.col("itemid").alias("objectid"), *scope)
+    trigger_ids = triggers.select(F.col("triggerid").alias("objectid"), *scope)
     is_item = _pair_condition(item_pairs)
     is_trigger = _pair_condition(trigger_pairs)
     item_events = events.where(is_item)
     trigger_events = events.where(is_trigger & ~is_item)
     if removed:
-        return item_events.join(item_ids, "objectid", "left_anti").unionByName(
-            trigger_events.join(trigger_ids, "objectid", "left_anti")
+        return item_events.join(item_ids, keys, "left_anti").unionByName(
+            trigger_events.join(trigger_ids, keys, "left_anti")
         ).select(*events.columns)
     unchecked = events.where(~is_item & ~is_trigger)
     return (
-        unchecked.unionByName(item_events.join(item_ids, "objectid", "left_semi").select(*events.columns))
-        .unionByName(trigger_events.join(trigger_ids, "objectid", "left_semi").select(*events.columns))
+        unchecked.unionByName(item_events.join(item_ids, keys, "left_semi").select(*events.columns))
+        .unionByName(trigger_events.join(trigger_ids, keys, "left_semi").select(*events.columns))
     )
 
 
-def drop_orphan_samples(samples: DataFrame, items: DataFrame, *, removed: bool = False) -> DataFrame:
+def drop_orphan_samples(samples: DataFrame, items: DataFrame, *, removed: bool = False, scope: Sequence[str] = ()) -> DataFrame:
     """Samples whose item still exists (or, with ``removed``, those whose item is gone).
 
-    Each row is judged alone, so repeated rows stay repeated.
+    Each row is judged alone, so repeated rows stay repeated.  ``scope`` as
+    in :func:`drop_orphan_events`.
     """
-    return _keep_or_removed(samples, items.select("itemid"), "itemid", removed)
+    return _keep_or_removed(samples, items.select("itemid", *scope), ["itemid", *scope], removed)
 
 
 def drop_orphan_audit_details(details: DataFrame, auditlog: DataFrame, *, removed: bool = False) -> DataFrame:
