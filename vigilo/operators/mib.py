@@ -167,8 +167,8 @@ def classify(nodes: DataFrame) -> DataFrame:
 
 
 def classified_subtree(nodes: DataFrame) -> DataFrame:
-    """``mib_subtree`` rows with each node's class."""
-    return mib_subtree(classify(nodes))
+    """``mib_subtree`` rows with each node's class (``nodes`` may already be classified)."""
+    return mib_subtree(nodes if "node_class" in nodes.columns else classify(nodes))
 
 
 def value_type_of(node_type: Column) -> Column:
@@ -240,7 +240,8 @@ def _table_columns(tree: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFr
     )
     rows = nodes.select(F.col("oid").alias("row_oid"), F.col("label").alias("row_label"), F.col("module").alias("row_module"))
     tables = tables.join(rows, "row_oid", "inner")
-    cols = classify(nodes).where(F.col("node_class") == "scalar").drop("row_oid").withColumnRenamed("parent_oid", "row_oid")
+    classified = nodes if "node_class" in nodes.columns else classify(nodes)
+    cols = classified.where(F.col("node_class") == "scalar").drop("row_oid").withColumnRenamed("parent_oid", "row_oid")
     return tables, tables.join(cols, "row_oid", "inner")
 
 

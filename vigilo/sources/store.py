@@ -41,6 +41,18 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
+def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but computes the
+    frame a single time, and the copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark).rstrip('/')}/vigilo-frames/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
