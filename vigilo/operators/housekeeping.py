@@ -140,7 +140,8 @@ def purge_unkept_samples(
 def _split_eligible(samples: DataFrame, eligible: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     if eligible is None:
         return samples, None
-    ids = eligible.select("itemid").distinct()
+    # Semi and anti joins ignore repeated keys on the right, so no distinct is needed.
+    ids = eligible.select("itemid")
     return samples.join(ids, "itemid", "left_semi"), samples.join(ids, "itemid", "left_anti")
 
 

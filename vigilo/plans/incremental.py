@@ -30,7 +30,7 @@ def _stage(store: RunStore, samples: DataFrame, eligible: DataFrame, tz: str) ->
         return staged, heads
     if not path_exists(store.spark, f"{staged}/_SUCCESS"):
         store.write(assign_partition(samples, "day", tz).drop("bound"), staged, partition_by=["part"], mode="overwrite")
-    by_day = store.spark.read.parquet(staged).join(eligible.select("itemid").distinct(), "itemid", "left_semi")
+    by_day = store.spark.read.parquet(staged).join(eligible.select("itemid"), "itemid", "left_semi")
     first = by_day.groupBy("itemid", "part").agg(F.min(F.struct("clock", "ns", "value")).alias("head"))
     w = Window.partitionBy("itemid").orderBy("part")
     nxt = first.select("itemid", "part", F.lead("head").over(w).alias("next_head"))
@@ -49,7 +49,7 @@ def completed_days(store: RunStore) -> dict[str, str]:
 
 def discard_day(day_rows: DataFrame, eligible: DataFrame, next_heads: DataFrame, bucket_seconds: int) -> DataFrame:
     """The survivors of one day, given each item's first sample of a later day."""
-    ids = eligible.select("itemid").distinct()
+    ids = eligible.select("itemid")
     target = day_rows.join(ids, "itemid", "left_semi")
     passthrough = day_rows.join(ids, "itemid", "left_anti")
     nb = with_neighbours(target, "itemid", ["clock", "ns"], ["value"], time_bucket("clock", bucket_seconds), previous=False)
