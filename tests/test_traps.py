@@ -160,3 +160,35 @@ def test_source_host_edges(spark):
     df = spark.createDataFrame(pdus, "pdu map<string,binary>")
     assert [r.h for r in df.select(tp.source_host(F.col("pdu")).alias("h")).collect()] == ["192.0.2.7", "unknown", "unknown", "unknown"]
     assert [r.v for r in spark.createDataFrame([(bytearray(b"\x00\xff"),)], "b binary").select(tp.printable_or_hex(F.col("b")).alias("v")).collect()] == ["0x00ff"]
+
+
+def test_streams_resume_after_a_stop_without_loss_or_doubles(spark):
+    from vigilo.sources.store import RunStore
+    from vigilo.sources.tables import read_table
+    from vigilo.streaming import traps as stream
+
+    root = database("odd")
+    traps = read_table(spark, root, "mon_traps")
+    hosts, items = read_table(spark, root, "mon_hosts"), read_table(spark, root, "mon_items")
+    store = RunStore(spark, "stream-restart")
+    inbox = store.path("inbox")
+    ids = sorted(r.trap_id for r in traps.select("trap_id").collect())
+    cut = ids[len(ids) // 2]
+    first, second = traps.where(F.col("trap_id") <= cut), traps.where(F.col("trap_id") > cut)
+    store.write(first.coalesce(1), f"{inbox}/batch=1")
+    sink, ckpt = store.claim(store.path("out")), store.claim(store.path("ckpt"))
+    rsink, rckpt = store.claim(store.path("routed")), store.claim(store.path("rckpt"))
+
+    def run():
+        src = stream.trap_stream(spark, inbox, traps.schema, "*.parquet")
+        stream.ingest_traps(src, sink, ckpt, "Europe/Riga")
+        src = stream.trap_stream(spark, inbox, traps.schema, "*.parquet")
+        stream.route_traps_stream(src, hosts, items, rsink, rckpt, "Europe/Riga")
+
+    run()  # the first half arrives, then the job stops
+    store.write(second.coalesce(1), f"{inbox}/batch=2")
+    run()  # restart on the same checkpoints
+    run()  # a restart with nothing new adds nothing
+    want = spark_rows(stream.normalise_traps(traps, "Europe/Riga"))
+    assert spark_rows(spark.read.parquet(sink).select(*stream.normalise_traps(traps, "Europe/Riga").columns)) == want
+    assert spark_rows(spark.read.parquet(rsink)) == spark_rows(jobs.route_traps(spark, root))
