@@ -39,10 +39,16 @@ def assign_partition(df: DataFrame, period: str, tz: str, clock: str = "clock")
     return df.withColumn("part", part).withColumn("bound", bound)
 
 
-def write_partitioned(store: RunStore, df: DataFrame, path: str, period: str, tz: str) -> str:
-    """Write ``df`` partitioned by local ``period``; the folder name carries the partition."""
-    labelled = assign_partition(df, period, tz).drop("bound")
-    return store.write(labelled, path, partition_by=["part"])
+def write_partitioned(store: RunStore, df: DataFrame, path: str, period: str, tz: str, clock: str = "clock") -> str:
+    """Write ``df`` partitioned by local ``period``; the folder name carries the partition.
+
+    Rows are range-partitioned on ``(part, clock)`` first, so each task
+    writes a contiguous time slice of one or two periods: the file count per
+    period follows its size instead of the number of input tasks, and a
+    large period is still written by several tasks.
+    """
+    labelled = assign_partition(df, period, tz, clock).drop("bound")
+    return store.write(labelled.repartitionByRange("part", clock), path, partition_by=["part"])
 
 
 def bound_of_part(part, period: str, tz: str):

@@ -29,7 +29,8 @@ def _stage(store: RunStore, samples: DataFrame, eligible: DataFrame, tz: str) ->
     if path_exists(store.spark, f"{heads}/_SUCCESS"):
         return staged, heads
     if not path_exists(store.spark, f"{staged}/_SUCCESS"):
-        store.write(assign_partition(samples, "day", tz).drop("bound"), staged, partition_by=["part"], mode="overwrite")
+        by_day = assign_partition(samples, "day", tz).drop("bound").repartitionByRange("part", "clock")
+        store.write(by_day, staged, partition_by=["part"], mode="overwrite")
     by_day = store.spark.read.parquet(staged).join(eligible.select("itemid"), "itemid", "left_semi")
     first = by_day.groupBy("itemid", "part").agg(F.min(F.struct("clock", "ns", "value")).alias("head"))
     w = Window.partitionBy("itemid").orderBy("part")
