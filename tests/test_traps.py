@@ -192,3 +192,16 @@ def test_streams_resume_after_a_stop_without_loss_or_doubles(spark):
     want = spark_rows(stream.normalise_traps(traps, "Europe/Riga"))
     assert spark_rows(spark.read.parquet(sink).select(*stream.normalise_traps(traps, "Europe/Riga").columns)) == want
     assert spark_rows(spark.read.parquet(rsink)) == spark_rows(jobs.route_traps(spark, root))
+
+
+@pytest.mark.parametrize("db", ["sf0.01", "odd"])
+def test_varbind_layout_matches_python(spark, db):
+    decoded = {(r.trap_id, r.position): r.decoded for r in jobs.decode_varbinds(spark, database(db)).collect()}
+    want = {}
+    for r in _unique(_rows(db, "mon_traps")):
+        lines = [py_header(r), "VARBINDS:"]
+        for i, v in enumerate(r["varbinds"]):
+            lines.append(f"  {v['oid']:<50} {decoded[(r['trap_id'], i)]}")
+        want[r["trap_id"]] = "\n".join(lines) + "\n"
+    got = {r.trap_id: r.record for r in jobs.format_traps_varbind(spark, database(db)).collect()}
+    assert got == want
