@@ -34,11 +34,20 @@ def _stage(store: RunStore, samples: DataFrame, eligible: DataFrame, tz: str) ->
     by_day = store.spark.read.parquet(staged).join(eligible.select("itemid"), "itemid", "left_semi")
     first = by_day.groupBy("itemid", "part").agg(F.min(F.struct("clock", "ns", "value")).alias("head"))
     w = Window.partitionBy("itemid").orderBy("part")
-    nxt = first.select("itemid", "part", F.lead("head").over(w).alias("next_head"))
-    store.write(nxt, heads, mode="overwrite")
+    nxt = first.select("itemid", "part", F.lead("head").over(w).alias("next_head")).where(F.col("next_head").isNotNull())
+    # Partitioned by day like the input, so each day reads only its own heads.
+    store.write(nxt.repartition("part"), heads, partition_by=["part"], mode="overwrite")
     return staged, heads
 
 
+def _eligible_ids(store: RunStore, eligible: DataFrame) -> DataFrame:
+    """The eligible item ids, written once so that every day's job reads a small table."""
+    path = store.path("eligible.parquet")
+    if not path_exists(store.spark, f"{path}/_SUCCESS"):
+        store.write(eligible.select("itemid"), path, mode="overwrite")
+    return store.spark.read.parquet(path)
+
+
 def completed_days(store: RunStore) -> dict[str, str]:
     """Day -> output folder of every day marked done."""
     done = {}
@@ -48,13 +57,16 @@ def completed_days(store: RunStore) -> dict[str, str]:
     return done
 
 
-def discard_day(day_rows: DataFrame, eligible: DataFrame, next_heads: DataFrame, bucket_seconds: int) -> DataFrame:
+def discard_day(day_rows: DataFrame, eligible: DataFrame, next_heads: DataFrame | None, bucket_seconds: int) -> DataFrame:
     """The survivors of one day, given each item's first sample of a later day."""
     ids = eligible.select("itemid")
     target = day_rows.join(ids, "itemid", "left_semi")
     passthrough = day_rows.join(ids, "itemid", "left_anti")
     nb = with_neighbours(target, "itemid", ["clock", "ns"], ["value"], time_bucket("clock", bucket_seconds), previous=False)
-    nb = nb.join(next_heads.select("itemid", F.col("next_head.value").alias("_later"), F.col("next_head").isNotNull().alias("_has_later")), "itemid", "left")
+    if next_heads is None:
+        nb = nb.withColumn("_later", F.lit(None).cast(day_rows.schema["value"].dataType)).withColumn("_has_later", F.lit(False))
+    else:
+        nb = nb.join(next_heads.select("itemid", F.col("next_head.value").alias("_later"), F.lit(True).alias("_has_later")), "itemid", "left")
     has_next = F.col("_next").isNotNull() | F.coalesce(F.col("_has_later"), F.lit(False))
     next_value = F.when(F.col("_next").isNotNull(), F.col("_next.value")).otherwise(F.col("_later"))
     cols = day_rows.columns
@@ -78,7 +90,9 @@ def discard_unchanged_incremental(
     """
     spark = store.spark
     staged, heads = _stage(store, samples, eligible, tz)
+    eligible = _eligible_ids(store, eligible)
     days = sorted(e[len("part="):] for e in list_dir(spark, staged) if e.startswith("part="))
+    head_days = {e[len("part="):] for e in list_dir(spark, heads) if e.startswith("part=")}
     done = completed_days(store)
     processed = []
     for day in days:
@@ -87,7 +101,7 @@ def discard_unchanged_incremental(
         if stop_after is not None and len(processed) >= stop_after:
             break
         rows = spark.read.parquet(staged).where(F.col("part") == day).drop("part")
-        nh = spark.read.parquet(heads).where(F.col("part") == day).drop("part")
+        nh = spark.read.parquet(heads).where(F.col("part") == day).drop("part") if day in head_days else None
         out = store.path("days", f"part={day}", f"attempt-{uuid.uuid4().hex[:8]}")
         store.write(discard_day(rows, eligible, nh, bucket_seconds), out)
         store.write_text(store.path("progress", f"{day}.done"), out)
