@@ -11,7 +11,7 @@ roots by equi-joins.  Per-node work is bounded by the OID depth.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,9 +48,20 @@ VALUEMAP_NAME_MAX = 64
 DISCOVERY_KEY_MAX = 255
 
 
+# SNMPv3 option names (matched case-insensitively) and their codes.
+V3_SECURITY_LEVELS = {"noauthnopriv": 0, "authnopriv": 1, "authpriv": 2}
+V3_AUTH_PROTOCOLS = {"md5": 0, "sha": 1}
+V3_PRIV_PROTOCOLS = {"des": 0, "aes": 1}
+
+
 @dataclass(frozen=True)
 class TemplateOptions:
-    """Options of a catalogue conversion."""
+    """Options of a catalogue conversion.
+
+    Version 3 templates carry user, context and passphrase macros instead
+    of the community; their security level and protocols are validated by
+    :meth:`v3_codes`.
+    """
 
     snmp_version: int = 2
     port: int = 161
@@ -62,7 +73,32 @@ class TemplateOptions:
     disc_delay: int = 3600
     lifetime: int = 30
     item_status: int = 1
-    v3: dict = field(default_factory=dict)
+    v3_user: str = ""
+    v3_context: str = ""
+    v3_security_level: str = "noAuthNoPriv"
+    v3_auth_protocol: str = "md5"
+    v3_auth_pass: str = ""
+    v3_priv_protocol: str = "des"
+    v3_priv_pass: str = ""
+
+    def __post_init__(self):
+        if self.snmp_version not in SNMP_ITEM_TYPES:
+            raise ValueError(f"unknown SNMP version {self.snmp_version}")
+        if self.snmp_version == 3:
+            self.v3_codes()
+
+    def v3_codes(self) -> tuple[int, int, int]:
+        """``(security level, auth protocol, privacy protocol)`` codes; unknown names fail."""
+        codes = []
+        for value, table, what in (
+            (self.v3_security_level, V3_SECURITY_LEVELS, "authentication level"),
+            (self.v3_auth_protocol, V3_AUTH_PROTOCOLS, "authentication protocol"),
+            (self.v3_priv_protocol, V3_PRIV_PROTOCOLS, "privacy protocol"),
+        ):
+            if value.lower() not in table:
+                raise ValueError(f"unknown {what} {value!r}")
+            codes.append(table[value.lower()])
+        return tuple(codes)
 
 
 def _dotted(col: Column) -> Column:
@@ -401,9 +437,12 @@ def template_macros(options: TemplateOptions) -> list[tuple[str, Column]]:
     if options.snmp_version in (1, 2):
         pairs.append(("{$SNMP_COMMUNITY}", F.lit(options.community)))
     else:
-        for key in ("SNMP_SECNAME", "SNMP_SECLEVEL", "SNMP_AUTHPASS", "SNMP_PRIVPASS"):
-            if key in options.v3:
-                pairs.append((f"{{${key}}}", F.lit(str(options.v3[key]))))
+        pairs += [
+            ("{$SNMP_USER}", F.lit(options.v3_user)),
+            ("{$SNMP_CONTEXT}", F.lit(options.v3_context)),
+            ("{$SNMP_AUTHPASS}", F.lit(options.v3_auth_pass)),
+            ("{$SNMP_PRIVPASS}", F.lit(options.v3_priv_pass)),
+        ]
     return pairs
 
 
