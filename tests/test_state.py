@@ -76,3 +76,54 @@ def test_drop_unreachable_keeps_old_orphans(spark):
     assert sorted(r.eventid for r in out["events"].collect()) == [3, 4]
     assert sorted(r.itemid for r in out["samples"].collect()) == [30, 99]
     assert spark_rows(out["applications"]) == spark_rows(tables["applications"].where("hostid = 3"))
+
+
+def test_update_macros_replaces_only_known_names(spark):
+    # Made-up macro names and values for the test.
+    macros = spark.createDataFrame([(1, "{$A}", "1"), (2, "{$B}", "2")], "globalmacroid long, macro string, value string")
+    updates = spark.createDataFrame([("{$A}", "10", 1), ("{$A}", "11", 2), ("{$ZZ}", "9", 1), ("{$b}", "x", 1)],
+                                    "macro string, value string, seq int")
+    got = sorted(tuple(r) for r in st.update_macros(macros, updates).collect())
+    assert got == [(1, "{$A}", "11"), (2, "{$B}", "2")]
+
+
+def test_maintenance_matches_names_exactly(spark):
+    hosts = spark.createDataFrame([(1, "web"), (2, "Web"), (3, "web ")], "hostid long, host string")
+    requests = spark.createDataFrame([("web",), ("web",), ("db",)], "host string")
+    rows = st.create_maintenance(hosts, requests, 100, "window").collect()
+    assert [(r.hostid, r.active_since, r.active_till, r.timeperiod_type, r.period) for r in rows] == [(1, 100, 86500, 0, 3600)]
+
+
+def test_orphan_audit_details(spark):
+    from vigilo.operators.housekeeping import drop_orphan_audit_details
+
+    audit = spark.createDataFrame([(1,), (2,)], "auditid long")
+    details = spark.createDataFrame([(10, 1), (11, 3), (12, 2), (13, 3)], "detailid long, auditid long")
+    kept = sorted(r.detailid for r in drop_orphan_audit_details(details, audit).collect())
+    gone = sorted(r.detailid for r in drop_orphan_audit_details(details, audit, removed=True).collect())
+    assert (kept, gone) == ([10, 12], [11, 13])
+
+
+def test_api_results_parse_escaped_names(spark):
+    from vigilo.sources.api import read_api_results
+
+    # Made-up API responses for the test.
+    bodies = spark.createDataFrame(
+        [('{"jsonrpc":"2.0","result":[{"eventid":"5","objectid":"7","clock":"100","name":"a \\"b\\"\\n"}],"id":1}',),
+         ('{"jsonrpc":"2.0","result":[],"id":1}',)],
+        "body string",
+    )
+    rows = read_api_results(bodies, {"eventid": "bigint", "objectid": "bigint", "clock": "bigint", "name": "string"}).collect()
+    assert [tuple(r) for r in rows] == [(5, 7, 100, 'a "b"\n')]
+
+
+def test_kilo_units_compat(spark):
+    from pyspark.sql import functions as F
+
+    from vigilo.functions.units import normalize_units
+
+    df = spark.createDataFrame([("KBytes", "GAUGE"), ("kbps", "COUNTER")], "units string, type string")
+    new = [tuple(r.u) for r in df.select(normalize_units(F.col("units"), F.col("type")).alias("u")).collect()]
+    old = [tuple(r.u) for r in df.select(normalize_units(F.col("units"), F.col("type"), compat=True).alias("u")).collect()]
+    assert new == [("B", 1, "1000", 0), ("bps", 1, "1000", 1)]
+    assert old == [("B", 1, ".001", 0), ("bps", 1, ".001", 1)]
