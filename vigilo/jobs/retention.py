@@ -87,8 +87,14 @@ def _catalog(spark: SparkSession, root: str, store: RunStore, approx: bool) -> D
 
 
 def partition_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Daily partitions of both sample tables with exact row counts."""
-    return _catalog(spark, root, RunStore(spark, "partition-catalog"), approx=False)
+    """Daily partitions of both sample tables with exact row counts.
+
+    The partition of each row follows from its clock, so the catalogue is
+    one map-side-combined count per table and day, without rewriting the
+    tables first.
+    """
+    frames = [rt.partition_catalog(table(spark, root, name).select("clock"), name, "day", RUN_TZ) for name in (HISTORY_UINT, HISTORY_TEXT)]
+    return frames[0].unionByName(frames[1])
 
 
 def approx_partition_catalog(spark: SparkSession, root: str) -> DataFrame:
