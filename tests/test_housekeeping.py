@@ -16,6 +16,8 @@ CASES = [
     (jobs.purge_unkept_text_samples, jobs.KEPT_TEXT_SAMPLES_SQL),
     (jobs.discard_unchanged_text, jobs.TEXT_SAMPLES_WITHOUT_REPEATS_SQL),
     (jobs.discard_unchanged_text_compat, jobs.TEXT_SAMPLES_WITHOUT_REPEATS_COMPAT_SQL),
+    (jobs.orphan_samples_removed_uint, jobs.ORPHAN_UINT_SAMPLES_SQL),
+    (jobs.repeats_discarded_text, jobs.REPEATS_DISCARDED_TEXT_SQL),
 ]
 
 

@@ -205,3 +205,21 @@ def test_varbind_layout_matches_python(spark, db):
         want[r["trap_id"]] = "\n".join(lines) + "\n"
     got = {r.trap_id: r.record for r in jobs.format_traps_varbind(spark, database(db)).collect()}
     assert got == want
+
+
+def test_text_spool_round_trip(spark):
+    from collections import Counter
+
+    from vigilo.sources.spool import read_trap_spool
+    from vigilo.sources.store import RunStore
+    from vigilo.sources.tables import read_table
+    from vigilo.streaming import traps as stream
+
+    root = database("odd")
+    store = RunStore(spark, "spool-test")
+    traps = read_table(spark, root, "mon_traps")
+    spool, ckpt = store.claim(store.path("spool")), store.claim(store.path("ckpt"))
+    stream.ingest_traps_to_spool(stream.trap_stream(spark, root, traps.schema, "mon_traps.parquet"), spool, ckpt, "Europe/Riga")
+    got = Counter(r.record for r in read_trap_spool(spark, spool).collect())
+    want = Counter(py_full(r) for r in _rows("odd", "mon_traps"))
+    assert got == want

@@ -163,3 +163,29 @@ def discard_unchanged_incremental(spark: SparkSession, root: str) -> DataFrame:
     eligible = hk.select_items(table(spark, root, ITEMS), table(spark, root, HOSTS), VALUE_TYPE_TEXT)
     incremental.discard_unchanged_incremental(store, text, eligible, RUN_TZ)
     return incremental.incremental_result(store, text.columns)
+
+
+def orphan_samples_removed_uint(spark: SparkSession, root: str) -> DataFrame:
+    """Preview: the unsigned samples the orphan cleanup deletes (their item no longer exists)."""
+    return hk.drop_orphan_samples(table(spark, root, HISTORY_UINT), table(spark, root, ITEMS), removed=True)
+
+
+ORPHAN_UINT_SAMPLES_SQL = """
+SELECT s.* FROM mon_history_uint s WHERE NOT EXISTS (SELECT 1 FROM mon_items i WHERE i.itemid = s.itemid)
+"""
+
+
+def repeats_discarded_text(spark: SparkSession, root: str) -> DataFrame:
+    """Preview: the text samples the repeat cleanup deletes."""
+    eligible = hk.select_items(table(spark, root, ITEMS), table(spark, root, HOSTS), VALUE_TYPE_TEXT)
+    return hk.discard_unchanged(table(spark, root, HISTORY_TEXT), eligible, removed=True)
+
+
+REPEATS_DISCARDED_TEXT_SQL = f"""
+SELECT itemid, clock, ns, value FROM (
+  SELECT s.*, lead(value) OVER w AS next_value, lead(1) OVER w AS has_next
+  FROM mon_history_text s
+  WHERE s.itemid IN ({_ELIGIBLE_IDS})
+  WINDOW w AS (PARTITION BY itemid ORDER BY clock, ns, value NULLS FIRST))
+WHERE has_next IS NOT NULL AND value IS NOT DISTINCT FROM next_value
+"""
