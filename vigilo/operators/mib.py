@@ -46,6 +46,9 @@ TRAP_ITEM_TYPE = 17
 TRAP_VALUE_TYPE = 2
 VALUEMAP_NAME_MAX = 64
 DISCOVERY_KEY_MAX = 255
+# Root element and format version that the monitoring server's template import expects.
+EXPORT_ROOT_TAG = "zabbix_export"
+EXPORT_VERSION = "3.0"
 
 
 # SNMPv3 option names (matched case-insensitively) and their codes.
@@ -538,7 +541,7 @@ def template_documents(
 ) -> DataFrame:
     """One XML export document per template: ``(root_oid, template_name, xml)``.
 
-    The root element is ``zabbix_export`` with version 3.0; collections are
+    The root element is :data:`EXPORT_ROOT_TAG` with :data:`EXPORT_VERSION`; collections are
     plural tags wrapping singular ones, and elements carry no attributes.
     """
     item_fields = [
@@ -590,7 +593,7 @@ def template_documents(
         F.array_sort(F.map_entries(F.col("macros"))), lambda e: F.struct(e["key"].alias("macro"), e["value"].alias("value"))
     )
     doc = F.struct(
-        F.lit("3.0").alias("version"),
+        F.lit(EXPORT_VERSION).alias("version"),
         F.lit(export_date).alias("date"),
         F.struct(F.struct(F.col("group_name").alias("name")).alias("group")).alias("groups"),
         F.struct(
@@ -608,7 +611,7 @@ def template_documents(
     )
     xml = F.concat(
         F.lit('<?xml version="1.0" encoding="UTF-8"?>\n'),
-        F.to_xml(doc, {"rowTag": "zabbix_export", "nullValue": ""}),
+        F.to_xml(doc, {"rowTag": EXPORT_ROOT_TAG, "nullValue": ""}),
         F.lit("\n"),
     )
     return t.select("root_oid", "template_name", xml.alias("xml"))
