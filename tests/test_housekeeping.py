@@ -118,7 +118,7 @@ def test_incremental_resumes_after_a_stop(spark):
     first = RunStore(spark, "incremental-stop")
     done1 = incremental.discard_unchanged_incremental(first, text, eligible, "Europe/Riga", stop_after=3)
     resumed = RunStore.at(spark, first.root)
-    done2 = incremental.discard_unchanged_incremental(resumed, text, eligible, "Europe/Riga")
+    done2 = incremental.discard_unchanged_incremental(resumed, text, eligible, "Europe/Riga", days_per_job=5)
     assert len(done1) == 3 and not set(done1) & set(done2)
     got = incremental.incremental_result(resumed, text.columns)
     assert_same_rows(got, duck(root), jobs.TEXT_SAMPLES_WITHOUT_REPEATS_SQL)

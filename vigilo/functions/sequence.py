@@ -21,7 +21,7 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 def with_neighbours(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
     bucket: Column,
@@ -38,12 +38,13 @@ def with_neighbours(
     first/last row.  Helper columns are dropped, except ``_bucket`` when
     ``keep_bucket`` is set: the output stays hash-partitioned by
     ``(key, _bucket)``, so a later window on ``(key, _bucket, ...)`` needs no
-    new shuffle.
+    new shuffle.  ``key`` is one column or several that together name a series.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     values = list(values)
     sort_key = [*order, *[v for v in values if v not in order]]
     framed = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in sort_key])
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in sort_key])
     row = F.struct(*[F.col(v) for v in values])
     if previous:
         framed = framed.withColumn("_rn", F.row_number().over(w)).withColumn("_in_prev", F.lag(row).over(w))
@@ -51,18 +52,18 @@ def with_neighbours(
         framed = framed.withColumn("_in_next", F.lead(row).over(w))
 
     edge_key = F.struct(*[F.col(c) for c in sort_key])
-    edges = df.withColumn("_bucket", bucket).groupBy(key, "_bucket").agg(
+    edges = df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket").agg(
         F.min(edge_key).alias("_first"), F.max(edge_key).alias("_last")
     )
-    ew = Window.partitionBy(key).orderBy("_bucket")
-    edge_cols = [key, "_bucket"]
+    ew = Window.partitionBy(*keys).orderBy("_bucket")
+    edge_cols = [*keys, "_bucket"]
     if previous:
         edge_cols.append(F.lag(F.struct(*[F.col(f"_last.{v}").alias(v) for v in values])).over(ew).alias("_before"))
     if following:
         edge_cols.append(F.lead(F.struct(*[F.col(f"_first.{v}").alias(v) for v in values])).over(ew).alias("_after"))
     edges = edges.select(*edge_cols)
 
-    out = framed.join(edges, [key, "_bucket"], "left")
+    out = framed.join(edges, [*keys, "_bucket"], "left")
     helpers = [] if keep_bucket else ["_bucket"]
     if previous:
         out = out.withColumn("_prev", F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_in_prev")))

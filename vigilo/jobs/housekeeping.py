@@ -19,6 +19,8 @@ from vigilo.sources.tables import (
 )
 
 SAMPLE_COLUMNS = ("itemid", "clock", "ns", "value")
+# Days decided by one Spark job in the day-by-day repeat discarding.
+INCREMENTAL_DAYS_PER_JOB = 7
 
 
 def select_items(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +163,7 @@ def discard_unchanged_incremental(spark: SparkSession, root: str) -> DataFrame:
     store = RunStore(spark, "discard-incremental")
     text = table(spark, root, HISTORY_TEXT)
     eligible = hk.select_items(table(spark, root, ITEMS), table(spark, root, HOSTS), VALUE_TYPE_TEXT)
-    incremental.discard_unchanged_incremental(store, text, eligible, RUN_TZ)
+    incremental.discard_unchanged_incremental(store, text, eligible, RUN_TZ, days_per_job=INCREMENTAL_DAYS_PER_JOB)
     return incremental.incremental_result(store, text.columns)
 
 

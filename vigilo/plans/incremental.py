@@ -57,19 +57,23 @@ def completed_days(store: RunStore) -> dict[str, str]:
     return done
 
 
-def discard_day(day_rows: DataFrame, eligible: DataFrame, next_heads: DataFrame | None, bucket_seconds: int) -> DataFrame:
-    """The survivors of one day, given each item's first sample of a later day."""
-    ids = eligible.select("itemid")
-    target = day_rows.join(ids, "itemid", "left_semi")
-    passthrough = day_rows.join(ids, "itemid", "left_anti")
-    nb = with_neighbours(target, "itemid", ["clock", "ns"], ["value"], time_bucket("clock", bucket_seconds), previous=False)
-    if next_heads is None:
-        nb = nb.withColumn("_later", F.lit(None).cast(day_rows.schema["value"].dataType)).withColumn("_has_later", F.lit(False))
-    else:
-        nb = nb.join(next_heads.select("itemid", F.col("next_head.value").alias("_later"), F.lit(True).alias("_has_later")), "itemid", "left")
+def discard_days(rows: DataFrame, eligible: DataFrame, next_heads: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Survivors of the days in ``rows`` (with ``part``), given each item's first sample of a later day.
+
+    Every day is decided on its own: neighbours are looked up per
+    ``(itemid, part)``, and a day's last sample of an item is compared with
+    that item's head of its next non-empty day.
+    """
+    target = rows.join(eligible, "itemid", "left_semi")
+    passthrough = rows.join(eligible, "itemid", "left_anti")
+    nb = with_neighbours(
+        target, ["itemid", "part"], ["clock", "ns"], ["value"], time_bucket("clock", bucket_seconds), previous=False
+    )
+    heads = next_heads.select("itemid", "part", F.col("next_head.value").alias("_later"), F.lit(True).alias("_has_later"))
+    nb = nb.join(heads, ["itemid", "part"], "left")
     has_next = F.col("_next").isNotNull() | F.coalesce(F.col("_has_later"), F.lit(False))
     next_value = F.when(F.col("_next").isNotNull(), F.col("_next.value")).otherwise(F.col("_later"))
-    cols = day_rows.columns
+    cols = rows.columns
     kept = nb.where(~(has_next & F.col("value").eqNullSafe(next_value))).select(*cols)
     return kept.unionByName(passthrough.select(*cols))
 
@@ -81,37 +85,43 @@ def discard_unchanged_incremental(
     tz: str,
     *,
     stop_after: int | None = None,
+    days_per_job: int = 1,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> list[str]:
     """Process local days oldest first; return the days done in this call.
 
     ``store`` holds the state (use :meth:`RunStore.at` on the same folder to
-    resume).  ``stop_after`` ends the call after that many days.
+    resume).  ``days_per_job`` lets one Spark job decide several
+    consecutive days, each still written to its own folder and marked done
+    in ascending order; ``stop_after`` ends the call after that many days.
     """
     spark = store.spark
     staged, heads = _stage(store, samples, eligible, tz)
     eligible = _eligible_ids(store, eligible)
-    days = sorted(e[len("part="):] for e in list_dir(spark, staged) if e.startswith("part="))
-    head_days = {e[len("part="):] for e in list_dir(spark, heads) if e.startswith("part=")}
     done = completed_days(store)
+    todo = [d for d in sorted(e[len("part="):] for e in list_dir(spark, staged) if e.startswith("part=")) if d not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
     processed = []
-    for day in days:
-        if day in done:
-            continue
-        if stop_after is not None and len(processed) >= stop_after:
-            break
-        rows = spark.read.parquet(staged).where(F.col("part") == day).drop("part")
-        nh = spark.read.parquet(heads).where(F.col("part") == day).drop("part") if day in head_days else None
-        out = store.path("days", f"part={day}", f"attempt-{uuid.uuid4().hex[:8]}")
-        store.write(discard_day(rows, eligible, nh, bucket_seconds), out)
-        store.write_text(store.path("progress", f"{day}.done"), out)
-        processed.append(day)
+    for start in range(0, len(todo), max(1, days_per_job)):
+        batch = todo[start : start + max(1, days_per_job)]
+        rows = spark.read.parquet(staged).where(F.col("part").isin(batch))
+        if any(e.startswith("part=") for e in list_dir(spark, heads)):
+            nh = spark.read.parquet(heads).where(F.col("part").isin(batch))
+        else:  # no eligible item has a later day
+            nh = rows.select("itemid", "part", F.struct("clock", "ns", "value").alias("next_head")).limit(0)
+        out = store.path("days", f"attempt-{uuid.uuid4().hex[:8]}")
+        store.write(discard_days(rows, eligible, nh, bucket_seconds), out, partition_by=["part"])
+        for day in batch:
+            folder = f"{out}/part={day}"
+            store.write_text(store.path("progress", f"{day}.done"), folder if path_exists(spark, folder) else "")
+            processed.append(day)
     return processed
 
 
 def incremental_result(store: RunStore, columns) -> DataFrame:
     """Survivors of every completed day."""
-    folders = sorted(completed_days(store).values())
+    folders = sorted(f for f in completed_days(store).values() if f)
     if not folders:
         raise RuntimeError("no day has been completed yet")
     return store.spark.read.parquet(*folders).select(*columns)

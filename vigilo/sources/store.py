@@ -73,11 +73,15 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Small control files (run markers); ``None`` when absent."""
-    if not path_exists(spark, path):
+    """Small control files (run markers), read on the driver through the file system; ``None`` when absent."""
+    p, fs = _jvm_fs(spark, path)
+    if not fs.exists(p):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 class RunStore:
