@@ -19,6 +19,7 @@ SQL_CASES = [
     (jobs.trap_source_host_shell, jobs.TRAP_SOURCE_HOST_SHELL_SQL),
     (jobs.format_traps_raw, jobs.FORMAT_TRAPS_RAW_SQL),
     (jobs.format_traps_shell, jobs.FORMAT_TRAPS_SHELL_SQL),
+    (jobs.hex_escape_pdu, jobs.HEX_ESCAPE_PDU_SQL),
 ]
 
 

@@ -103,3 +103,10 @@ FORMAT_TRAPS_SHELL_SQL = f"""
 SELECT DISTINCT trap_id, 'ZBXTRAP ' || {_SHELL_HOST} || chr(10) || regexp_replace(raw, '\\n+$', '') || chr(10) AS record
 FROM mon_traps
 """
+
+_PRINTABLE = "coalesce(list_bool_and(list_transform(regexp_extract_all(hex(e.value), '..'), lambda p: p >= '20' AND p <= '7E')), true)"
+HEX_ESCAPE_PDU_SQL = f"""
+SELECT trap_id, map_from_entries(list_transform(map_entries(pdu), lambda e: {{'key': e.key,
+         'value': CASE WHEN {_PRINTABLE} THEN decode(e.value) ELSE '0x' || lower(hex(e.value)) END}})) AS pdu
+FROM (SELECT DISTINCT ON (trap_id) trap_id, pdu FROM mon_traps)
+"""
