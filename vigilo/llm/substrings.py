@@ -16,8 +16,9 @@ graph is built compacted from the start:
    and counted.
 
 Coordinates of repeated edges are merged into spans.  All counts are partial
-aggregates, so a passage that a third of the documents share is as cheap as any
-other, and no group of documents meets in one task.
+aggregates.  They are written before they are joined back, so that both sides of
+each join come straight from a shuffle and Spark can split the rows of a passage
+that a third of the documents share.
 """
 
 from __future__ import annotations
@@ -177,11 +178,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _piece_rows(window, anchor, arrow_id),
         T.StructType([*place, T.StructField("_edges", T.IntegerType()), T.StructField("_anchor", T.LongType()), T.StructField("_path", T.LongType())]),
     )
-    shared = pieces.groupBy("_anchor").count().where("count > 1").select("_anchor")
+    shared = materialize(pieces.groupBy("_anchor").count().where("count > 1").select("_anchor"), "shared-anchors")
     pieces = materialize(pieces.join(shared, "_anchor"), "repeated-pieces")
 
-    paths = pieces.groupBy("_anchor", "_path", "_edges").agg(
-        F.count("*").alias("_copies"), F.min(F.struct("_id", "_start")).alias("_place")
+    paths = materialize(
+        pieces.groupBy("_anchor", "_path", "_edges").agg(
+            F.count("*").alias("_copies"), F.min(F.struct("_id", "_start")).alias("_place")
+        ),
+        "piece-counts",
     )
     branching = paths.groupBy("_anchor").agg(F.count("*").alias("_n"), F.min("_copies").alias("_least")).where("_n > 1 AND _least = 1")
     whole = pieces.join(paths.where("_copies > 1").select("_anchor", "_path", "_edges"), ["_anchor", "_path", "_edges"])
@@ -198,7 +202,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ),
         "single-edges",
     )
-    again = edges.groupBy("_anchor", "_edge").agg(F.sum("_copies").alias("_n")).where("_n > 1").select("_anchor", "_edge")
+    again = materialize(
+        edges.groupBy("_anchor", "_edge").agg(F.sum("_copies").alias("_n")).where("_n > 1").select("_anchor", "_edge"), "repeated-edges"
+    )
     single = edges.where("_copies = 1").join(again, ["_anchor", "_edge"])
     return whole.select("_id", "_start", (F.col("_start") + F.col("_edges") + (window - 1)).alias("_stop")).unionByName(
         single.select("_id", "_start", (F.col("_start") + window).alias("_stop"))
