@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import substrings
+from vigilo.llm import ngram_join, substrings
 from vigilo.sources.tables import read_table
 
 
@@ -19,3 +19,9 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     cut = substrings.remove_repeats(docs)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(_joined_words(F.col("text")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of documents whose 5-word shingles overlap by 80% or more."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return ngram_join.ngram_groups(docs).withColumnRenamed("id", "doc_id")
