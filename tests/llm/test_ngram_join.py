@@ -31,8 +31,9 @@ def brute(rows, k, percent):
     return {i: (len(sets[i]), root(i)) for i in sets}
 
 
-@pytest.mark.parametrize("rounds", [0, 4])
-def test_matches_brute_force(spark, monkeypatch, rounds):
+@pytest.mark.parametrize("rounds,small", [(0, 32), (4, 2)])
+def test_matches_brute_force(spark, monkeypatch, rounds, small):
+    monkeypatch.setattr(ngram_join, "SMALL_BLOCK", small)
     monkeypatch.setattr(ngram_join, "PIVOT_ROUNDS", rounds)
     rng = random.Random(4)
     word = lambda: rng.choice("abcdefgh") + rng.choice("klmnopq")

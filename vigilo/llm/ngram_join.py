@@ -10,11 +10,11 @@ is never computed whole:
   ``n - ceil(share * n) + 1`` in any common order.  Only these entries are
   multiplied.  The order puts frequent n-grams last, so a passage that many
   documents hold brings few of them together.
-* Columns are blocks.  Within a block all rows are first compared with one
-  pivot, and linked rows count as one group from then on.  Only pairs of
-  different groups are still compared, so a block of near copies costs its size
-  and not its square.
-* A pair is discarded as soon as its sizes, or a lower bound on the number of
+* Columns are blocks.  Small blocks are multiplied out.  In a large block all
+  rows are first compared with one pivot, and linked rows count as one group
+  from then on.  Only pairs of different groups are still compared, so a block
+  of near copies costs its size and not its square.
+* A pair is discarded as soon as its sizes, the places of a shared n-gram, or a lower bound on the number of
   n-grams the two do not share, rule the overlap out.  The rest is counted in
   full.
 
@@ -43,7 +43,9 @@ PERCENT = 80
 FREQUENT = 1 << 20
 # An n-gram is reported as frequent by a batch that holds it in this share of its rows.
 FREQUENT_SHARE = 1 / 2000
-PARITY_BITS = 2048
+PARITY_BITS = 1024
+# Up to this many rows all pairs of a block are compared at once, so their number stays in proportion to the entries.
+SMALL_BLOCK = 32
 # Rounds of comparing with pivots before all pairs that are left are compared.
 PIVOT_ROUNDS = 4
 
@@ -116,22 +118,32 @@ def _set_rows(ngram: int, id_type: pa.DataType):
     return run
 
 
-def _alike(pairs: DataFrame, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose overlap reaches the bound."""
-    side = lambda df, s: df.select(*[F.col(c).alias(c if c == s else f"{s}_{c}") for c in df.columns if c != "id"], F.col("id").alias(s))
-    short = rows.select("id", "n", "parity")
+def _reachable(a: str, b: str, percent: int) -> Column:
+    """Whether two rows that share the n-gram of these entries can still reach the bound.
+
+    At most as many n-grams are shared before it, and after it, as the shorter side has there.
+    """
+    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.pos"), F.col(f"{b}.pos")
+    return (F.least(i, j) + F.least(n - i, m - j)) * (100 + percent) >= (n + m) * percent
+
+
+def _side(df: DataFrame, name: str) -> DataFrame:
+    return df.select(F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "id"])
+
+
+def _possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` whose n-grams not shared, as far as parities show, leave the bound in reach."""
     apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    total = F.col("a_n") + F.col("b_n")
-    # Alike sets leave at most (100 - percent) / (100 + percent) of their joint size unshared.
-    possible = (apart * (100 + percent) <= total * (100 - percent)) & (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
-    left = pairs.join(side(short, "a"), "a").join(side(short, "b"), "b").where(possible).select("a", "b", "a_n", "b_n")
-    left = materialize(left, "possible-pairs")
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    return (
-        left.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-        .where(shared * 100 >= (total - shared) * percent)
-        .select("a", "b")
-    )
+    near = apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+    both = pairs.distinct().join(_side(rows, "a"), "a").join(_side(rows, "b"), "b")
+    return materialize(both.where(near).select("a", "b"), "possible-pairs")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap, counted in full, reaches the bound."""
+    shared, total = F.size(F.array_intersect("a_grams", "b_grams")), F.size("a_grams") + F.size("b_grams")
+    both = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
+    return both.where(shared * 100 >= (total - shared) * percent).select("a", "b")
 
 
 def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, ngram: int = NGRAM, percent: int = PERCENT):
@@ -161,43 +173,47 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "ngram-rows",
     )
     distinct = materialize(matrix.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("id")), "distinct-sets")
-    lead = matrix.join(distinct.select("id"), "id").select("id", F.explode("lead").alias("gram")).distinct()
-    blocks = materialize(lead.groupBy("gram").count().where("count > 1").select("gram"), "shared-ngrams")
+    rows = matrix.join(distinct.select("id"), "id").dropDuplicates(["id"])
+    lead = rows.select("id", "n", F.posexplode("lead").alias("pos", "gram"))
+    blocks = materialize(lead.groupBy("gram").agg(F.count("*").alias("block")).where("block > 1"), "shared-ngrams")
     entries = materialize(lead.join(blocks, "gram"), "shared-entries")
-    members = materialize(entries.select("id").distinct(), "compared-rows")
-    rows = materialize(matrix.select("id", "n", "parity").join(members, "id").dropDuplicates(["id"]), "compared-sizes")
+    rows = matrix.select("id", "n", "parity").join(entries.select("id").distinct(), "id").dropDuplicates(["id"])
+    rows = materialize(rows, "compared-rows")
+
+    a, b = entries.where(F.col("block") <= SMALL_BLOCK).alias("a"), entries.alias("b")
+    pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id") < F.col("b.id")) & _reachable("a", "b", percent))
+    possible = _possible(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), rows, percent)
+    large = entries.where(F.col("block") > SMALL_BLOCK)
+    members = materialize(possible.select(F.col("a").alias("id")).union(possible.select("b")).union(large.select("id")).distinct(), "compared-ids")
     sets = materialize(
-        texts.join(members, "id").select("id", "text").mapInArrow(_set_rows(ngram, arrow_id), T.StructType([T.StructField("id", kind), T.StructField("grams", longs)]))
-        .dropDuplicates(["id"]),
+        texts.join(members, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(
+            _set_rows(ngram, arrow_id), T.StructType([T.StructField("id", kind), T.StructField("grams", longs)])
+        ),
         "compared-sets",
     )
+    links = materialize(_alike(possible, sets, percent), "ngram-links")
 
     n_entries = entries.count()
-    links = spark.createDataFrame([], T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
-    group = None
     for turn in range(PIVOT_ROUNDS + 1):
-        if group is None:
-            now = entries.withColumn("group", F.col("id"))
-        else:
-            now = entries.join(group, entries["id"] == group["node"], "left").select("gram", "id", F.coalesce("component", "id").alias("group"))
+        group = materialize(components(links), "groups")
+        now = large.join(group, large["id"] == group["node"], "left").select("gram", "id", "n", "pos", F.coalesce("component", "id").alias("group"))
         now = materialize(now, "grouped-entries")
         sizes = now.groupBy("gram", "group").count().groupBy("gram").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
         left = sizes.where("n * n > own").agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()[0] or 0
         if not left:
             break
         last = turn == PIVOT_ROUNDS or left <= n_entries
+        a = now.alias("a")
         if last:
-            a, b = now.alias("a"), now.alias("b")
-            pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+            b, other = now.alias("b"), F.col("a.group") < F.col("b.group")
         else:
-            pivot = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), F.col("id").alias("b"), F.col("group").alias("other")))
-            pivots = materialize(now.groupBy("gram").agg(pivot.alias("p")).select("gram", "p.b", "p.other"), "pivots")
-            pairs = now.join(pivots, "gram").where("group <> other").select(F.col("id").alias("a"), "b")
-        found = _alike(materialize(pairs.distinct(), "candidate-pairs"), rows, sets, percent)
-        links = materialize(links.unionByName(found), "ngram-links")
+            pivot = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n", "pos", "group")).alias("p")
+            b, other = materialize(now.groupBy("gram").agg(pivot).select("gram", "p.*"), "pivots").alias("b"), F.col("a.group") != F.col("b.group")
+        pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & other & _reachable("a", "b", percent))
+        possible = _possible(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")), rows, percent)
+        links = materialize(links.unionByName(_alike(possible, sets, percent)), "ngram-links")
         if last:
             break
-        group = materialize(components(links), "groups")
     return matrix.select("id", "n", "low", "high"), links
 
 
