@@ -31,10 +31,10 @@ def brute(rows, k, percent):
     return {i: (len(sets[i]), root(i)) for i in sets}
 
 
-@pytest.mark.parametrize("rounds,small", [(0, 32), (4, 2)])
-def test_matches_brute_force(spark, monkeypatch, rounds, small):
+@pytest.mark.parametrize("pivots,small", [(12, 32), (1, 2)])
+def test_matches_brute_force(spark, monkeypatch, pivots, small):
     monkeypatch.setattr(ngram_join, "SMALL_BLOCK", small)
-    monkeypatch.setattr(ngram_join, "PIVOT_ROUNDS", rounds)
+    monkeypatch.setattr(ngram_join, "PIVOTS", pivots)
     rng = random.Random(4)
     word = lambda: rng.choice("abcdefgh") + rng.choice("klmnopq")
     rows = [(0, None), (1, " "), (2, ""), (3, "One two"), (4, "one TWO"), (5, "one two three"), (6, "x " * 40), (7, "x " * 90)]

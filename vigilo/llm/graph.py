@@ -11,7 +11,7 @@ from vigilo.sources.store import materialize
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Hang the larger (or the smaller) neighbours of every node on its smallest neighbour."""
     both = links if not larger else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "star-centres")
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     joined = both.join(least, "a")
     if larger:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -36,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
 
     before = mark(edges)
     while before[0]:
-        edges = materialize(_stars(materialize(_stars(edges, True), "large-stars"), False), "small-stars")
+        edges = materialize(_stars(_stars(edges, True), False), "stars")
         now = mark(edges)
         if now == before:
             break

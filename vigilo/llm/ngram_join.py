@@ -11,9 +11,9 @@ is never computed whole:
   multiplied.  The order puts frequent n-grams last, so a passage that many
   documents hold brings few of them together.
 * Columns are blocks.  Small blocks are multiplied out.  In a large block all
-  rows are first compared with one pivot, and linked rows count as one group
-  from then on.  Only pairs of different groups are still compared, so a block
-  of near copies costs its size and not its square.
+  rows are first compared with a few pivots, and linked rows count as one group
+  from then on.  Of the rest only rows outside the block's main group are
+  compared, so a block of near copies costs its size and not its square.
 * A pair is discarded as soon as its sizes, the places of a shared n-gram, or a lower bound on the number of
   n-grams the two do not share, rule the overlap out.  The rest is counted in
   full.
@@ -46,8 +46,8 @@ FREQUENT_SHARE = 1 / 2000
 PARITY_BITS = 1024
 # Up to this many rows all pairs of a block are compared at once, so their number stays in proportion to the entries.
 SMALL_BLOCK = 32
-# Rounds of comparing with pivots before all pairs that are left are compared.
-PIVOT_ROUNDS = 4
+# Rows of a larger block that all others are compared with first.
+PIVOTS = 12
 
 
 def _sets(column: pa.Array, ngram: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -182,38 +182,43 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     a, b = entries.where(F.col("block") <= SMALL_BLOCK).alias("a"), entries.alias("b")
     pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id") < F.col("b.id")) & _reachable("a", "b", percent))
-    possible = _possible(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), rows, percent)
+    pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     large = entries.where(F.col("block") > SMALL_BLOCK)
-    members = materialize(possible.select(F.col("a").alias("id")).union(possible.select("b")).union(large.select("id")).distinct(), "compared-ids")
+    pivot = [F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("h"), "id", "n", "pos")) for i in range(PIVOTS)]
+    pivots = large.groupBy("gram").agg(F.array_distinct(F.array(*pivot)).alias("p")).select("gram", F.inline("p"))
+    a, b = large.alias("a"), materialize(pivots, "pivots").alias("b")
+    pairs = pairs.union(
+        a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id") != F.col("b.id")) & _reachable("a", "b", percent))
+        .select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"))
+    )
+    possible = _possible(pairs, rows, percent)
+    members = possible.select(F.col("a").alias("id")).union(possible.select("b")).union(large.select("id")).distinct()
     sets = materialize(
         texts.join(members, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(
             _set_rows(ngram, arrow_id), T.StructType([T.StructField("id", kind), T.StructField("grams", longs)])
         ),
         "compared-sets",
     )
-    links = materialize(_alike(possible, sets, percent), "ngram-links")
-
-    n_entries = entries.count()
-    for turn in range(PIVOT_ROUNDS + 1):
-        group = materialize(components(links), "groups")
-        now = large.join(group, large["id"] == group["node"], "left").select("gram", "id", "n", "pos", F.coalesce("component", "id").alias("group"))
-        now = materialize(now, "grouped-entries")
-        sizes = now.groupBy("gram", "group").count().groupBy("gram").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
-        left = sizes.where("n * n > own").agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()[0] or 0
-        if not left:
-            break
-        last = turn == PIVOT_ROUNDS or left <= n_entries
-        a = now.alias("a")
-        if last:
-            b, other = now.alias("b"), F.col("a.group") < F.col("b.group")
-        else:
-            pivot = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n", "pos", "group")).alias("p")
-            b, other = materialize(now.groupBy("gram").agg(pivot).select("gram", "p.*"), "pivots").alias("b"), F.col("a.group") != F.col("b.group")
-        pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & other & _reachable("a", "b", percent))
-        possible = _possible(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")), rows, percent)
-        links = materialize(links.unionByName(_alike(possible, sets, percent)), "ngram-links")
-        if last:
-            break
+
+    # One or two pairs of every row connect most groups; then only pairs across groups are counted.
+    both = possible.unionByName(possible.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    few = both.groupBy("a").agg(F.array(F.min("b"), F.max("b")).alias("b")).select("a", F.explode("b").alias("b"))
+    few = few.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = materialize(_alike(materialize(few, "first-pairs"), sets, percent), "first-links")
+    group = materialize(components(links), "groups")
+    named = lambda df, c: df.join(group.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")), c, "left").withColumn(
+        f"{c}_group", F.coalesce(f"{c}_group", c)
+    )
+    rest = named(named(possible, "a"), "b").where("a_group <> b_group").select("a", "b")
+
+    large = materialize(named(large, "id"), "grouped-entries")
+    main = large.groupBy("gram", "id_group").count().groupBy("gram").agg(F.max(F.struct("count", "id_group")).alias("m"), F.count("*").alias("groups"))
+    main = materialize(main.where("groups > 1").select("gram", F.col("m.id_group").alias("main")), "main-groups")
+    a, b = materialize(large.join(main, "gram").where("id_group <> main"), "other-groups").alias("a"), large.alias("b")
+    across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id_group") != F.col("b.id_group")) & _reachable("a", "b", percent))
+    across = _possible(across.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")), rows, percent)
+    rest = materialize(rest.unionByName(across).distinct().join(few, ["a", "b"], "left_anti"), "pairs-across-groups")
+    links = materialize(links.unionByName(_alike(rest, sets, percent)), "ngram-links")
     return matrix.select("id", "n", "low", "high"), links
 
 
