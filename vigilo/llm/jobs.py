@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import ngram_join, substrings
+from vigilo.llm import bpe, mixing, ngram_join, substrings
 from vigilo.sources.tables import read_table
 
 
@@ -25,3 +29,27 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of documents whose 5-word shingles overlap by 80% or more."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return ngram_join.ngram_groups(docs).withColumnRenamed("id", "doc_id")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all documents takes from each, sources weighing 5, 2, 1 in turn."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
+    mixed = mixing.mix_sources(docs).withColumn("size", mixing.word_count(F.col("text")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("ids")
+        digests = [hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() for row in ids]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), pa.array(digests), batch.column("decoded_sha256")],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    encoded = bpe.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"))
+    decoded = bpe.decode_documents(encoded).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return decoded.mapInArrow(_id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
