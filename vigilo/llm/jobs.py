@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import bpe, mixing, ngram_join, substrings
+from vigilo.llm import bpe, mixing, ngram_join, substrings, warc
+from vigilo.sources.store import shared_root
 from vigilo.sources.tables import read_table
 
 
@@ -53,3 +55,10 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     encoded = bpe.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"))
     decoded = bpe.decode_documents(encoded).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
     return decoded.mapInArrow(_id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages into web archives and describe what is read back from them."""
+    folder = f"{shared_root(spark).rstrip('/')}/archives-{uuid.uuid4().hex[:12]}"
+    index = warc.write_archives(read_table(spark, root, "pages"), folder)
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
