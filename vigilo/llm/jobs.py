@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import bpe, mixing, ngram_join, substrings, warc
+from vigilo.llm import bpe, language_model, mixing, ngram_join, quality, substrings, warc
 from vigilo.sources.store import shared_root
 from vigilo.sources.tables import read_table
 
@@ -62,3 +62,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{shared_root(spark).rstrip('/')}/archives-{uuid.uuid4().hex[:12]}"
     index = warc.write_archives(read_table(spark, root, "pages"), folder)
     return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned without the documents held out by their id."""
+    docs, labels = (read_table(spark, root, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """The masked pseudo-likelihood of every document under a model of the whole corpus."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return language_model.score_likelihood(docs, language_model.fit_language_model(docs)).drop("text")
