@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import bpe, language_model, mixing, ngram_join, quality, substrings, warc
+from vigilo.llm import bpe, language_model, mixing, neighbours, ngram_join, quality, substrings, warc
 from vigilo.sources.store import shared_root
 from vigilo.sources.tables import read_table
 
@@ -77,3 +77,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """The masked pseudo-likelihood of every document under a model of the whole corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return language_model.score_likelihood(docs, language_model.fit_language_model(docs)).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest other vectors of every 50th embedding."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
