@@ -10,6 +10,8 @@ for.  Everything here is built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ CHAIN = 2
 SHINGLE_PERCENT = 80
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def signatures(text: Column, common: list[str] = COMMON_WORDS, chain: int = CHAIN) -> Column:
     """The sorted set of signature numbers of a text.
 
@@ -33,9 +40,14 @@ def signatures(text: Column, common: list[str] = COMMON_WORDS, chain: int = CHAI
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x20.,;:!?]+", " "))
     either = "|".join(dict.fromkeys(common))
     content = rf"(?:(?:{either}) )*+[^ ]++"
-    found = F.regexp_extract_all(words, F.lit(rf"(?<![^ ])(?=((?:{either})(?: {content}){{{chain}}}))[^ ]"), F.lit(1))
-    found = F.array_sort(F.array_distinct(F.transform(found, lambda s: F.hash(s))))
-    return F.when(F.size(found) > 0, found).when(words != "", F.array(F.hash(words))).otherwise(F.array().cast("array<int>"))
+    pattern = rf"(?<![^ ])(?=((?:{either})(?: {content}){{{chain}}}))[^ ]"
+
+    def signs(words: Column) -> Column:
+        found = F.array_sort(F.array_distinct(F.transform(F.regexp_extract_all(words, F.lit(pattern), F.lit(1)), lambda s: F.hash(s))))
+        whole = F.when(words != "", F.array(F.hash(words))).otherwise(F.array().cast("array<int>"))
+        return _once(found, lambda x: F.when(F.size(x) > 0, x).otherwise(whole))
+
+    return _once(words, signs)
 
 
 def fingerprint(signs: Column) -> Column:
