@@ -1,22 +1,25 @@
 """Byte-level BPE encoding that encodes every distinct word of the corpus once.
 
-Documents are dealt into blocks of bounded size.  Each block lists its distinct
-pre-tokens; all lists meet in one table of distinct words, each word is encoded
-once, and its ids are joined back to the blocks that hold it.  A block then puts
-the ids together by position.  Only distinct words travel, not the positions of
-hundreds of occurrences.  Decoding looks ids up in the table of token bytes,
-whose size is that of the vocabulary file.
+Documents are packed into blocks of bounded size.  Each block lists its distinct
+pre-tokens and deals them out by hash, so that equal words of all blocks meet and
+each distinct word is encoded once.  Its ids are joined back to the blocks that
+hold it, where they are put together by position.  Positions stay with their
+block: only distinct words and their ids are shuffled.  Decoding looks ids up in
+the table of token bytes, whose size is that of the vocabulary file.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -26,7 +29,7 @@ from pyspark.sql import types as T
 # How texts are cut before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
 
 # White space here is the Unicode property, also where the regex library would take a few control characters too.
 _SPLIT = regex.compile(
@@ -71,42 +74,96 @@ def pick(values: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> tuple[np.n
     return values[at], length
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: dict[int, set[str]] = {}
-    for batch in batches:
-        for block, text in zip(batch.column("_block").to_pylist(), batch.column("_text").to_pylist()):
-            if block not in seen:
-                for done, words in seen.items():  # a block's rows come together
-                    yield pa.RecordBatch.from_pydict({"_block": [done] * len(words), "_word": list(words)})
-                seen = {block: set()}
-            seen[block].update(_SPLIT.findall(text or ""))
-    for done, words in seen.items():
-        yield pa.RecordBatch.from_pydict({"_block": [done] * len(words), "_word": list(words)})
+def _pack(table: pa.Table | pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write(table)
+    return sink.getvalue().to_pybytes()
 
 
-def _encode_words(ranks):
+def _unpack(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def _block_rows(block_bytes: int):
+    """Documents packed into blocks, each named by a hash of its content."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+        waiting, size = [], 0
+
+        def block() -> pa.RecordBatch:
+            data = _pack(pa.Table.from_batches(waiting))
+            name = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([data])], names=["_block", "_docs"])
+
         for batch in batches:
-            words = batch.column(0)
-            yield pa.RecordBatch.from_arrays([words, pa.array([encode(w) for w in words.to_pylist()], pa.list_(pa.int32()))], names=["_word", "_ids"])
+            for first in range(0, len(batch), 256):
+                part = batch.slice(first, 256)
+                waiting.append(part)
+                size += pc.sum(pc.binary_length(part.column("_text"))).as_py() or 0
+                if size >= block_bytes:
+                    yield block()
+                    waiting, size = [], 0
+        if waiting:
+            yield block()
+
+    return run
+
+
+def _dealt_words(texts: list[str | None], deals: int) -> dict[int, list[str]]:
+    """The distinct pre-tokens of some texts in order, by the deal their hash puts them in."""
+    dealt: dict[int, list[str]] = {}
+    for word in sorted(set().union(*(_SPLIT.findall(t or "") for t in texts))):
+        dealt.setdefault(zlib.crc32(word.encode()) % deals, []).append(word)
+    return dealt
+
+
+def _word_rows(deals: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in zip(batch.column("_block"), batch.column("_docs")):
+                dealt = _dealt_words(_unpack(data.as_py()).column("_text").to_pylist(), deals)
+                lists = [_pack(pa.table({"word": words})) for words in dealt.values()]
+                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(dealt), pa.int64()), pa.array(list(dealt), pa.int32()), pa.array(lists, pa.binary())], names=["_block", "_deal", "_words"])
+
+    return run
+
+
+def _encode_words(ranks):
+    """Encode each word of a deal once, for all blocks that hold it."""
+
+    def run(lists: pa.Table) -> pa.Table:
+        encode, known, out = encoder(ranks.value).encode_ordinary, {}, []
+        for data in lists.column("_words"):
+            words = _unpack(data.as_py()).column("word").to_pylist()
+            for word in words:
+                if word not in known:
+                    known[word] = encode(word)
+            out.append(_pack(pa.table({"ids": pa.array([known[w] for w in words], pa.list_(pa.int32()))})))
+        return pa.table({"_block": lists.column("_block"), "_deal": lists.column("_deal"), "_ids": pa.array(out, pa.binary())})
 
     return run
 
 
-def _assemble(schema: pa.Schema):
-    def run(docs: pa.Table, words: pa.Table) -> pa.Table:
-        ids = words.column("_ids").combine_chunks()
-        place = {w: i for i, w in enumerate(words.column("_word").to_pylist())}
-        values, starts = ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
-        out, ends = [np.zeros(0, np.int32)], [0]
-        for text in docs.column("_text").to_pylist():
-            keys = np.fromiter((place[w] for w in _SPLIT.findall(text or "")), np.int64)
-            out.append(pick(values, starts, keys)[0])
-            ends.append(ends[-1] + len(out[-1]))
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(out), pa.int32()))
-        columns = [docs.column(name) for name in docs.column_names if name not in ("_block", "_text")]
-        return pa.Table.from_arrays([c.cast(f.type) for c, f in zip([*columns, pa.chunked_array([ids])], schema)], schema=schema)
+def _assemble(deals: int, schema: pa.Schema):
+    def run(blocks: pa.Table, lists: pa.Table) -> pa.Table:
+        coded = dict(zip(lists.column("_deal").to_pylist(), lists.column("_ids")))
+        out = []
+        for data in blocks.column("_docs"):
+            docs = _unpack(data.as_py())
+            place, found = {}, [pa.array([], pa.list_(pa.int32()))]
+            for deal, words in _dealt_words(docs.column("_text").to_pylist(), deals).items():
+                place.update(zip(words, range(len(place), len(place) + len(words))))
+                found.append(_unpack(coded[deal].as_py()).column("ids").combine_chunks())
+            ids = pa.concat_arrays(found)
+            values, starts = ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
+            for part in docs.to_batches(max_chunksize=256):
+                keys = [np.fromiter((place[w] for w in _SPLIT.findall(t or "")), np.int64) for t in part.column("_text").to_pylist()]
+                rows = [pick(values, starts, k)[0] for k in keys]
+                ends = pa.array(np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32))
+                columns = [*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows), pa.int32()))]
+                out.append(pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema))
+        return pa.Table.from_batches(out, schema)
 
     return run
 
@@ -123,15 +180,14 @@ def encode_documents(docs: DataFrame, text_col: str = "text", *, ranks: str | No
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(load_ranks(ranks or rank_path()))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks = 1 + size // block_bytes
+    parts = 1 + size // block_bytes
+    deals = 4 * parts
     rest = docs.drop(text_col, "ids")
     schema = T.StructType([*rest.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    block = F.pmod(F.xxhash64(F.col(text_col), *[F.col(c) for c in rest.columns if isinstance(rest.schema[c].dataType, T.LongType)]), F.lit(blocks))
-    dealt = docs.select(*rest.columns, F.col(text_col).alias("_text"), block.alias("_block")).repartition(blocks, "_block").sortWithinPartitions("_block")
-    pairs = dealt.select("_block", "_text").mapInArrow(_block_words, "_block long, _word string")
-    words = pairs.select("_word").distinct().mapInArrow(_encode_words(shared), "_word string, _ids array<int>")
-    back = pairs.join(words, "_word").select("_block", "_word", "_ids")
-    return dealt.groupBy("_block").cogroup(back.groupBy("_block")).applyInArrow(_assemble(to_arrow_schema(schema)), schema)
+    blocks = docs.select(*rest.columns, F.col(text_col).alias("_text")).mapInArrow(_block_rows(block_bytes), "_block long, _docs binary").repartition(parts, "_block")
+    words = blocks.mapInArrow(_word_rows(deals), "_block long, _deal int, _words binary")
+    coded = words.groupBy("_deal").applyInArrow(_encode_words(shared), "_block long, _deal int, _ids binary").repartition(parts, "_block")
+    return blocks.groupBy("_block").cogroup(coded.groupBy("_block")).applyInArrow(_assemble(deals, to_arrow_schema(schema)), schema)
 
 
 def _decode(ranks, schema: pa.Schema, at: int):
