@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 # How texts are cut before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 # White space here is the Unicode property, also where the regex library would take a few control characters too.
 _SPLIT = regex.compile(
@@ -113,7 +113,10 @@ def _block_rows(block_bytes: int):
 def _dealt_words(texts: list[str | None], deals: int) -> dict[int, list[str]]:
     """The distinct pre-tokens of some texts in order, by the deal their hash puts them in."""
     dealt: dict[int, list[str]] = {}
-    for word in sorted(set().union(*(_SPLIT.findall(t or "") for t in texts))):
+    seen: set[str] = set()
+    for text in texts:
+        seen.update(_SPLIT.findall(text or ""))
+    for word in sorted(seen):
         dealt.setdefault(zlib.crc32(word.encode()) % deals, []).append(word)
     return dealt
 
