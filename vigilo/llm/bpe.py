@@ -14,7 +14,8 @@ import base64
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -110,13 +111,10 @@ def _block_rows(block_bytes: int):
     return run
 
 
-def _dealt_words(texts: list[str | None], deals: int) -> dict[int, list[str]]:
-    """The distinct pre-tokens of some texts in order, by the deal their hash puts them in."""
+def _dealt_words(words: Iterable[str], deals: int) -> dict[int, list[str]]:
+    """Distinct words in order, by the deal their hash puts them in."""
     dealt: dict[int, list[str]] = {}
-    seen: set[str] = set()
-    for text in texts:
-        seen.update(_SPLIT.findall(text or ""))
-    for word in sorted(seen):
+    for word in sorted(words):
         dealt.setdefault(zlib.crc32(word.encode()) % deals, []).append(word)
     return dealt
 
@@ -125,7 +123,10 @@ def _word_rows(deals: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, data in zip(batch.column("_block"), batch.column("_docs")):
-                dealt = _dealt_words(_unpack(data.as_py()).column("_text").to_pylist(), deals)
+                seen: set[str] = set()
+                for text in _unpack(data.as_py()).column("_text").to_pylist():
+                    seen.update(_SPLIT.findall(text or ""))
+                dealt = _dealt_words(seen, deals)
                 lists = [_pack(pa.table({"word": words})) for words in dealt.values()]
                 yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(dealt), pa.int64()), pa.array(list(dealt), pa.int32()), pa.array(lists, pa.binary())], names=["_block", "_deal", "_words"])
 
@@ -154,15 +155,20 @@ def _assemble(deals: int, schema: pa.Schema):
         out = []
         for data in blocks.column("_docs"):
             docs = _unpack(data.as_py())
-            place, found = {}, [pa.array([], pa.list_(pa.int32()))]
-            for deal, words in _dealt_words(docs.column("_text").to_pylist(), deals).items():
-                place.update(zip(words, range(len(place), len(place) + len(words))))
+            number: dict[str, int] = defaultdict()
+            number.default_factory = number.__len__
+            keys = [np.fromiter(map(number.__getitem__, _SPLIT.findall(t or "")), np.int32) for t in docs.column("_text").to_pylist()]
+            place, at, found = np.zeros(len(number), np.int64), 0, [pa.array([], pa.list_(pa.int32()))]
+            for deal, words in _dealt_words(number, deals).items():
+                place[np.fromiter(map(number.__getitem__, words), np.int64)] = np.arange(at, at + len(words))
+                at += len(words)
                 found.append(_unpack(coded[deal].as_py()).column("ids").combine_chunks())
             ids = pa.concat_arrays(found)
             values, starts = ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
+            done = 0
             for part in docs.to_batches(max_chunksize=256):
-                keys = [np.fromiter((place[w] for w in _SPLIT.findall(t or "")), np.int64) for t in part.column("_text").to_pylist()]
-                rows = [pick(values, starts, k)[0] for k in keys]
+                rows = [pick(values, starts, place[k])[0] for k in keys[done : done + len(part)]]
+                done += len(part)
                 ends = pa.array(np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32))
                 columns = [*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows), pa.int32()))]
                 out.append(pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema))
