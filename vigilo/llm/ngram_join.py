@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,8 @@ FREQUENT_SHARE = 1 / 2000
 PARITY_BITS = 1024
 # Up to this many rows all pairs of a block are compared at once, so their number stays in proportion to the entries.
 SMALL_BLOCK = 32
+# A block is multiplied in pieces of about so many rows.
+BLOCK_ROWS = 16_384
 # Rows of a larger block that all others are compared with first.
 PIVOTS = 12
 
@@ -139,6 +142,33 @@ def _possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     return materialize(both.where(near).select("a", "b"), "possible-pairs")
 
 
+def _multiply(percent: int, id_type: pa.DataType):
+    """Pairs of two pieces of a block, from different groups, that can reach the bound."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        side = lambda t: (*(t.column(c).to_numpy() for c in ("n", "pos")), t.column("parity").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(t), -1))
+        ids = [t.column("id").combine_chunks() for t in (left, right)]
+        groups = np.unique(np.concatenate([t.column("id_group").to_numpy() for t in (left, right)]), return_inverse=True)[1]
+        found = [], []
+        if len(left) and len(right):
+            (n, i, x), (m, j, y) = side(left), side(right)
+            for first in range(0, len(left), 16):
+                part = slice(first, first + 16)
+                total = n[part, None] + m
+                reach = (np.minimum(i[part, None], j) + np.minimum(n[part, None] - i[part, None], m - j)) * (100 + percent) >= total * percent
+                a, b = np.nonzero(reach & (groups[: len(left)][part, None] != groups[len(left) :]))
+                apart = np.bitwise_count(x[part][a] ^ y[b]).sum(1, dtype=np.int64)
+                near = apart * (100 + percent) <= total[a, b] * (100 - percent)
+                found[0].append(a[near] + first)
+                found[1].append(b[near])
+        at = [np.concatenate(f) if f else np.zeros(0, np.int64) for f in found]
+        a, b = (x.take(pa.array(k)).cast(id_type) for x, k in zip(ids, at))
+        lower = pc.less(a, b)
+        return pa.table({"a": pc.if_else(lower, a, b), "b": pc.if_else(lower, b, a)})
+
+    return run
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose overlap, counted in full, reaches the bound."""
     shared, total = F.size(F.array_intersect("a_grams", "b_grams")), F.size("a_grams") + F.size("b_grams")
@@ -214,9 +244,14 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     large = materialize(named(large, "id"), "grouped-entries")
     main = large.groupBy("gram", "id_group").count().groupBy("gram").agg(F.max(F.struct("count", "id_group")).alias("m"), F.count("*").alias("groups"))
     main = materialize(main.where("groups > 1").select("gram", F.col("m.id_group").alias("main")), "main-groups")
-    a, b = materialize(large.join(main, "gram").where("id_group <> main"), "other-groups").alias("a"), large.alias("b")
-    across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id_group") != F.col("b.id_group")) & _reachable("a", "b", percent))
-    across = _possible(across.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")), rows, percent)
+    bits = rows.select("id", "parity")
+    pieces = F.ceil(F.col("block") / BLOCK_ROWS).cast("int")
+    names = ["gram", "piece", "id", "id_group", "n", "pos", "parity"]
+    other = large.join(main, "gram").where("id_group <> main").join(bits, "id").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    every = large.join(main, "gram", "left_semi").join(bits, "id").withColumn("piece", F.pmod(F.xxhash64("id"), pieces).cast("int"))
+    pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
+    other, every = (df.select(*[F.col(c).alias(c) for c in names]) for df in (other, every))
+    across = other.groupBy("gram", "piece").cogroup(every.groupBy("gram", "piece")).applyInArrow(_multiply(percent, arrow_id), pair)
     rest = materialize(rest.unionByName(across).distinct().join(few, ["a", "b"], "left_anti"), "pairs-across-groups")
     links = materialize(links.unionByName(_alike(rest, sets, percent)), "ngram-links")
     return matrix.select("id", "n", "low", "high"), links
