@@ -25,6 +25,8 @@ TABLES = (
     "mon_history_text",
     "mon_mib_nodes",
     "mon_traps",
+    "mon_auditlog",
+    "mon_auditlog_details",
 )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from helpers import assert_same_rows, database, duck, spark_rows
 from vigilo.jobs import housekeeping as jobs
@@ -122,3 +124,24 @@ def test_incremental_resumes_after_a_stop(spark):
     assert len(done1) == 3 and not set(done1) & set(done2)
     got = incremental.incremental_result(resumed, text.columns)
     assert_same_rows(got, duck(root), jobs.TEXT_SAMPLES_WITHOUT_REPEATS_SQL)
+
+
+def test_busy_items_are_split_without_broadcasts(spark):
+    """The window over samples is dealt by item and time bucket, whatever the join before it."""
+    from vigilo.functions.sequence import time_bucket, with_neighbours
+    from vigilo.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = database("sf0.001")
+        samples = read_table(spark, root, "mon_history_uint").join(read_table(spark, root, "mon_items").select("itemid"), "itemid")
+        plan = with_neighbours(samples, "itemid", ["clock", "ns"], ["value"], time_bucket())._jdf.queryExecution().executedPlan().toString()
+        dealt = re.search(r"Exchange hashpartitioning\(itemid#\d+L, _bucket#\d+L, \d+\), REPARTITION_BY_COL", plan)
+        assert plan.index("Window") < dealt.start() < plan.index("SortMergeJoin", dealt.start())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_audit_details_of_known_entries_stay(spark):
+    assert_same_rows(jobs.drop_orphan_audit_details(spark, database("sf0.01")), duck(database("sf0.01")), jobs.AUDIT_DETAILS_OF_ENTRIES_SQL)

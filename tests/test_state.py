@@ -31,7 +31,7 @@ def test_job_matches_sql(spark, db, job, sql):
 
 
 def test_restore_script_for_item_without_samples(spark):
-    tagged = spark.createDataFrame([(1, 10, "web01", "fstab")], "itemid long, hostid long, host string, name string")
+    tagged = spark.createDataFrame([(1, 10, "web01", "fstab")], "itemid long, hostid long, host string, item_name string")
     empty = spark.createDataFrame([], "itemid long, clock long, ns int, value string")
     [row] = st.restore_scripts(tagged, empty).collect()
     assert row.script == "#!/bin/bash\n\n# fstab\n\n"

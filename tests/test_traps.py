@@ -175,7 +175,8 @@ def test_streams_resume_after_a_stop_without_loss_or_doubles(spark):
     inbox = store.path("inbox")
     ids = sorted(r.trap_id for r in traps.select("trap_id").collect())
     cut = ids[len(ids) // 2]
-    first, second = traps.where(F.col("trap_id") <= cut), traps.where(F.col("trap_id") > cut)
+    # The older half comes second, weeks late.
+    first, second = traps.where(F.col("trap_id") > cut), traps.where(F.col("trap_id") <= cut)
     store.write(first.coalesce(1), f"{inbox}/batch=1")
     sink, ckpt = store.claim(store.path("out")), store.claim(store.path("ckpt"))
     rsink, rckpt = store.claim(store.path("routed")), store.claim(store.path("rckpt"))
@@ -192,7 +193,7 @@ def test_streams_resume_after_a_stop_without_loss_or_doubles(spark):
     run()  # a restart with nothing new adds nothing
     want = spark_rows(stream.normalise_traps(traps, "Europe/Riga"))
     assert spark_rows(spark.read.parquet(sink).select(*stream.normalise_traps(traps, "Europe/Riga").columns)) == want
-    assert spark_rows(spark.read.parquet(rsink)) == spark_rows(jobs.route_traps(spark, root))
+    assert spark_rows(stream.read_routed_traps(spark, rsink)) == spark_rows(jobs.route_traps(spark, root))
 
 
 @pytest.mark.parametrize("db", ["sf0.01", "odd"])
@@ -208,6 +209,17 @@ def test_varbind_layout_matches_python(spark, db):
     assert got == want
 
 
+def test_streams_read_a_folder_of_part_files(spark):
+    from vigilo.sources.store import RunStore
+    from vigilo.sources.tables import read_table
+
+    root, store = database("odd"), RunStore(spark, "folder-database")
+    for name in ("mon_traps", "mon_hosts", "mon_items"):
+        store.write(read_table(spark, root, name).repartition(3), store.path(f"{name}.parquet"))
+    assert spark_rows(jobs.route_traps_stream(spark, store.root)) == spark_rows(jobs.route_traps(spark, root))
+    assert jobs.ingest_traps_stream(spark, store.root).count() == read_table(spark, root, "mon_traps").count()
+
+
 def test_text_spool_round_trip(spark):
     from collections import Counter
 

@@ -43,7 +43,8 @@ def with_neighbours(
     keys = [key] if isinstance(key, str) else list(key)
     values = list(values)
     sort_key = [*order, *[v for v in values if v not in order]]
-    framed = df.withColumn("_bucket", bucket)
+    # Dealt by key and bucket here, as Spark would keep a layout by key alone that an earlier join left.
+    framed = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
     w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in sort_key])
     row = F.struct(*[F.col(v) for v in values])
     if previous:

@@ -9,6 +9,8 @@ from vigilo.operators import housekeeping as hk
 from vigilo.plans import incremental
 from vigilo.sources.store import RunStore
 from vigilo.sources.tables import (
+    AUDITLOG,
+    AUDITLOG_DETAILS,
     EVENTS,
     HISTORY_TEXT,
     HISTORY_UINT,
@@ -191,3 +193,12 @@ SELECT itemid, clock, ns, value FROM (
   WINDOW w AS (PARTITION BY itemid ORDER BY clock, ns, value NULLS FIRST))
 WHERE has_next IS NOT NULL AND value IS NOT DISTINCT FROM next_value
 """
+
+
+def drop_orphan_audit_details(spark: SparkSession, root: str) -> DataFrame:
+    """Audit details written back without those whose audit entry is gone."""
+    kept = hk.drop_orphan_audit_details(table(spark, root, AUDITLOG_DETAILS), table(spark, root, AUDITLOG))
+    return write_and_read(RunStore(spark, "audit-details"), kept, "db", f"{AUDITLOG_DETAILS}.parquet")
+
+
+AUDIT_DETAILS_OF_ENTRIES_SQL = "SELECT * FROM mon_auditlog_details WHERE auditid IN (SELECT auditid FROM mon_auditlog)"

@@ -77,15 +77,6 @@ FROM mon_events
 """
 
 
-def _catalog(spark: SparkSession, root: str, store: RunStore, approx: bool) -> DataFrame:
-    frames = []
-    for name in (HISTORY_UINT, HISTORY_TEXT):
-        path = rt.write_partitioned(store, table(spark, root, name), store.path("db", f"{name}.parquet"), "day", RUN_TZ)
-        parts = spark.read.parquet(path).select("part")
-        frames.append((rt.approx_partition_catalog if approx else rt.partition_catalog)(parts, name, "day", RUN_TZ))
-    return frames[0].unionByName(frames[1])
-
-
 def partition_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Daily partitions of both sample tables with exact row counts.
 
@@ -98,8 +89,9 @@ def partition_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_partition_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The same catalogue, counted from partition folders and Parquet footers only."""
-    return _catalog(spark, root, RunStore(spark, "partition-catalog-approx"), approx=True)
+    """The same catalogue with counts as estimates; reads the clock column only and writes nothing."""
+    exact = partition_catalog(spark, root)
+    return exact.select("table_name", "partition_name", "partition_description", F.col("table_rows").cast("double").alias("table_rows_estimate"))
 
 
 PARTITION_CATALOG_SQL = f"""

@@ -41,7 +41,7 @@ def tagged_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 _TAGGED = """
-SELECT i.itemid, i.hostid, h.host, i.name
+SELECT i.itemid, i.hostid, h.host, i.name AS item_name, i.value_type
 FROM mon_items i JOIN mon_hosts h ON h.hostid = i.hostid
 WHERE i.status = 0 AND i.flags IN (0, 4) AND h.status = 0
   AND EXISTS (SELECT 1 FROM mon_items_applications ia JOIN mon_applications a ON a.applicationid = ia.applicationid
@@ -76,7 +76,7 @@ latest AS (
     FROM mon_history_text s WHERE s.itemid IN (SELECT itemid FROM t)) WHERE rn = 1
 ), pieces AS (
   SELECT t.host, t.itemid,
-         '# ' || t.name || chr(10)
+         '# ' || t.item_name || chr(10)
            || CASE WHEN l.itemid IS NULL THEN '' ELSE coalesce(l.value, 'NULL') || chr(10) END
            || chr(10) AS piece
   FROM t LEFT JOIN latest l ON l.itemid = t.itemid

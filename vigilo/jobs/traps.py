@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vigilo.jobs.common import RUN_TZ, table
 from vigilo.operators import traps as tp
 from vigilo.operators.mib import prepare_nodes
-from vigilo.sources.store import RunStore
-from vigilo.sources.tables import HOSTS, ITEMS, MIB_NODES, TRAPS
+from vigilo.sources.store import RunStore, list_dir
+from vigilo.sources.tables import HOSTS, ITEMS, MIB_NODES, TRAPS, table_path
 from vigilo.streaming import traps as stream
 
 
@@ -62,33 +62,38 @@ def route_traps(spark: SparkSession, root: str) -> DataFrame:
     return tp.route_traps(_traps(spark, root), table(spark, root, HOSTS), table(spark, root, ITEMS), RUN_TZ)
 
 
+def _arriving(spark: SparkSession, root: str) -> DataFrame:
+    """The trap table as a stream, be it one file or a folder of part files."""
+    path = table_path(root, TRAPS)
+    folder, files = (path, "*.parquet") if list_dir(spark, path) != [f"{TRAPS}.parquet"] else (root, f"{TRAPS}.parquet")
+    return stream.trap_stream(spark, folder, table(spark, root, TRAPS).schema, files)
+
+
 def ingest_traps_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the trap table into a normalised trap table and return what was appended."""
     store = RunStore(spark, "ingest-traps")
-    schema = table(spark, root, TRAPS).schema
     sink, checkpoint = store.path("traps.parquet"), store.path("checkpoints", "ingest")
-    stream.ingest_traps(stream.trap_stream(spark, root, schema, f"{TRAPS}.parquet"), store.claim(sink), store.claim(checkpoint), RUN_TZ)
+    stream.ingest_traps(_arriving(spark, root), store.claim(sink), store.claim(checkpoint), RUN_TZ)
     return spark.read.parquet(sink)
 
 
 def route_traps_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the trap table through routing and return the routed rows."""
     store = RunStore(spark, "route-traps")
-    schema = table(spark, root, TRAPS).schema
     sink, checkpoint = store.path("routed.parquet"), store.path("checkpoints", "route")
     stream.route_traps_stream(
-        stream.trap_stream(spark, root, schema, f"{TRAPS}.parquet"),
+        _arriving(spark, root),
         table(spark, root, HOSTS),
         table(spark, root, ITEMS),
         store.claim(sink),
         store.claim(checkpoint),
         RUN_TZ,
     )
-    return spark.read.parquet(sink)
+    return stream.read_routed_traps(spark, sink)
 
 
 _RF = "decode(pdu['receivedfrom'])"
-_INSIDE = f"regexp_extract({_RF}, '\\[(.*?)\\]', 1)"
+_INSIDE = f"regexp_extract({_RF}, '\\[([^\\]]*)\\]', 1)"
 TRAP_SOURCE_HOST_SQL = f"""
 SELECT DISTINCT trap_id,
        CASE WHEN {_RF} IS NULL OR {_RF} = '' OR {_INSIDE} = '' THEN 'unknown' ELSE {_INSIDE} END AS source_host

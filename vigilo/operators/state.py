@@ -31,14 +31,13 @@ def tagged_items(
 ) -> DataFrame:
     """Enabled items (flags 0 or 4) on monitored hosts that belong to the application ``tag``.
 
-    The name match is exact.  Returns itemid, hostid, host and item name,
-    one row per item however many tagged links it has.
+    The name match is exact.  Returns itemid, hostid, host, item_name and value_type, one row per item however many tagged links it has.
     """
     tag_apps = applications.where(F.col("name") == tag).select("applicationid")
     tagged_ids = items_applications.join(tag_apps, "applicationid", "left_semi").select("itemid")
     live = items.where((F.col("status") == 0) & F.col("flags").isin(*CLEANUP_FLAGS)).join(tagged_ids, "itemid", "left_semi")
     monitored = hosts.where(F.col("status") == 0).select("hostid", "host")
-    return live.join(monitored, "hostid", "inner").select("itemid", "hostid", "host", "name")
+    return live.join(monitored, "hostid", "inner").select("itemid", "hostid", "host", F.col("name").alias("item_name"), "value_type")
 
 
 def tagged_hosts(tagged: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def restore_scripts(tagged: DataFrame, text_samples: DataFrame) -> DataFrame:
     latest = latest_value(text_samples, tagged).select("itemid", F.lit(True).alias("_has"), F.col("value").alias("_v"))
     piece = F.concat(
         F.lit("# "),
-        F.col("name"),
+        F.col("item_name"),
         F.lit("\n"),
         F.when(F.col("_has"), F.concat(F.coalesce(F.col("_v"), F.lit("NULL")), F.lit("\n"))).otherwise(F.lit("")),
         F.lit("\n"),

@@ -27,7 +27,7 @@ def unique_traps(traps: DataFrame) -> DataFrame:
 def source_host(pdu: Column) -> Column:
     """First bracketed text of the ``receivedfrom`` header field, else ``unknown``."""
     received = F.try_element_at(pdu, F.lit("receivedfrom")).cast("string")
-    inside = F.regexp_extract(received, r"\[(.*?)\]", 1)
+    inside = F.regexp_extract(received, r"\[([^\]]*)\]", 1)
     return F.when(received.isNull() | (received == "") | (inside == ""), F.lit(UNKNOWN_HOST)).otherwise(inside)
 
 

@@ -25,6 +25,8 @@ HISTORY_UINT = "mon_history_uint"
 HISTORY_TEXT = "mon_history_text"
 MIB_NODES = "mon_mib_nodes"
 TRAPS = "mon_traps"
+AUDITLOG = "mon_auditlog"
+AUDITLOG_DETAILS = "mon_auditlog_details"
 
 # The ten tables that make up one monitoring database, in dump order.
 DATABASE_TABLES = (

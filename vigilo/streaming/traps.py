@@ -15,9 +15,6 @@ from pyspark.sql.types import StructType
 
 from vigilo.operators import traps as tp
 
-# Arrival times of late traps lie at most this far behind earlier ones.
-LATE_TRAP_DELAY = "12 hours"
-
 
 def trap_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Trap records arriving as Parquet files in ``folder``."""
@@ -65,10 +62,13 @@ def ingest_traps_to_spool(traps: DataFrame, spool: str, checkpoint: str, tz: str
 def route_traps_stream(traps: DataFrame, hosts: DataFrame, items: DataFrame, sink: str, checkpoint: str, tz: str) -> None:
     """Route arriving traps against the current host and item tables.
 
-    Repeated deliveries of one ``trap_id`` are dropped while the watermark
-    still holds the first; a copy arriving after that is older than the
-    watermark and is dropped as late.  Genuinely late traps are kept as
-    long as they lag by less than :data:`LATE_TRAP_DELAY`.
+    Every delivery is routed and appended, however late it comes, so the
+    stream keeps no state.  :func:`read_routed_traps` leaves repeated
+    deliveries out.
     """
-    unique = traps.withWatermark("received_at", LATE_TRAP_DELAY).dropDuplicatesWithinWatermark(["trap_id"])
-    _run(tp.route_traps(unique, hosts, items, tz), sink, checkpoint)
+    _run(tp.route_traps(traps, hosts, items, tz), sink, checkpoint)
+
+
+def read_routed_traps(spark: SparkSession, sink: str) -> DataFrame:
+    """Routed traps, one row for each trap, host and item."""
+    return spark.read.parquet(sink).dropDuplicates(["trap_id", "hostid", "itemid"])
