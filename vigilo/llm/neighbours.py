@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # Vectors the partitions are learned on.
 SAMPLE = 8192
 PARTITIONS = 16
-PROBES = 6
+PROBES = 13
 GRAPH_NEIGHBOURS = 10
 # Most vectors and queries compared at once.
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 4_096
