@@ -44,6 +44,7 @@ PERCENT = 80
 FREQUENT = 1 << 20
 # An n-gram is reported as frequent by a batch that holds it in this share of its rows.
 FREQUENT_SHARE = 1 / 2000
+# Parities of a set are this many bits, doubled until there is one for each n-gram.
 PARITY_BITS = 1024
 # Up to this many rows all pairs of a block are compared at once, so their number stays in proportion to the entries.
 SMALL_BLOCK = 32
@@ -91,7 +92,8 @@ def _matrix_rows(ngram: int, percent: int, frequent, id_type: pa.DataType):
                 size.append(n)
                 low.append(int(mix(grams_of).sum(dtype=np.uint64).view(np.int64)) if n else 0)
                 high.append(int(mix(~grams_of).sum(dtype=np.uint64).view(np.int64)) if n else 0)
-                bits = np.bincount((grams_of >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+                width = PARITY_BITS << max(0, (n - 1) // PARITY_BITS).bit_length()
+                bits = np.bincount((grams_of >> np.uint64(20)).astype(np.int64) % width, minlength=width) & 1
                 parity.append(np.packbits(bits.astype(bool)).view(np.int64))
                 first = n - (n * percent + 99) // 100 + 1 if n else 0
                 if n and len(grams):
@@ -134,9 +136,16 @@ def _side(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "id"])
 
 
+def _folded(parity: Column, longs: Column) -> Column:
+    """Parities as a narrower array has them: every ``longs``-th entry falls on the same place."""
+    fold = lambda i: F.aggregate(F.sequence(i, F.size(parity) - 1, longs), F.lit(0).cast("long"), lambda x, k: x.bitwiseXOR(F.get(parity, k)))
+    return F.when(F.size(parity) == longs, parity).otherwise(F.transform(F.sequence(F.lit(0), longs - 1), fold))
+
+
 def _possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` whose n-grams not shared, as far as parities show, leave the bound in reach."""
-    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    longs = F.least(F.size("a_parity"), F.size("b_parity"))
+    apart = F.aggregate(F.zip_with(_folded(F.col("a_parity"), longs), _folded(F.col("b_parity"), longs), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     near = apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
     both = pairs.distinct().join(_side(rows, "a"), "a").join(_side(rows, "b"), "b")
     return materialize(both.where(near).select("a", "b"), "possible-pairs")
@@ -244,7 +253,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     large = materialize(named(large, "id"), "grouped-entries")
     main = large.groupBy("gram", "id_group").count().groupBy("gram").agg(F.max(F.struct("count", "id_group")).alias("m"), F.count("*").alias("groups"))
     main = materialize(main.where("groups > 1").select("gram", F.col("m.id_group").alias("main")), "main-groups")
-    bits = rows.select("id", "parity")
+    bits = rows.select("id", _folded(F.col("parity"), F.lit(PARITY_BITS // 64)).alias("parity"))
     pieces = F.ceil(F.col("block") / BLOCK_ROWS).cast("int")
     names = ["gram", "piece", "id", "id_group", "n", "pos", "parity"]
     other = large.join(main, "gram").where("id_group <> main").join(bits, "id").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -252,6 +261,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
     other, every = (df.select(*[F.col(c).alias(c) for c in names]) for df in (other, every))
     across = other.groupBy("gram", "piece").cogroup(every.groupBy("gram", "piece")).applyInArrow(_multiply(percent, arrow_id), pair)
+    across = _possible(across, rows, percent)
     rest = materialize(rest.unionByName(across).distinct().join(few, ["a", "b"], "left_anti"), "pairs-across-groups")
     links = materialize(links.unionByName(_alike(rest, sets, percent)), "ngram-links")
     return matrix.select("id", "n", "low", "high"), links
