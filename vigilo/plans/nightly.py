@@ -73,9 +73,10 @@ def run_steps(store: RunStore, tables: TableSet, steps: list[Step]) -> DataFrame
     """
     report = []
     for step in steps:
-        source = tables.df(step.table)
-        before = source.count()
+        before = removed = None
         try:
+            source = tables.df(step.table)
+            before = source.count()
             obs = Observation(f"step_{step.number}")
             out = step.apply(source).observe(obs, F.count(F.lit(1)).alias("n"))
             path = store.write(out, store.path("steps", f"{step.number:02d}-{step.name}", f"{step.table}.parquet"))
@@ -83,7 +84,6 @@ def run_steps(store: RunStore, tables: TableSet, steps: list[Step]) -> DataFrame
             tables.paths[step.table] = path
         except Exception:
             log.exception("step %d %s failed; %s is left as it was", step.number, step.name, step.table)
-            removed = None
         report.append((step.number, step.name, step.table, before, removed))
     return store.spark.createDataFrame(report, REPORT_SCHEMA)
 
