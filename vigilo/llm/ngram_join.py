@@ -44,6 +44,9 @@ PERCENT = 80
 FREQUENT = 1 << 20
 # An n-gram is reported as frequent by a batch that holds it in this share of its rows.
 FREQUENT_SHARE = 1 / 2000
+# Bits that mark shared n-grams while entries are picked.  The number only bounds
+# what is broadcast (32 MB); with more n-grams than bits more entries pass and are joined.
+SHARED_BITS = 1 << 28
 # Parities of a set are this many bits, doubled until there is one for each n-gram.
 PARITY_BITS = 1024
 # Up to this many rows all pairs of a block are compared at once, so their number stays in proportion to the entries.
@@ -113,6 +116,36 @@ def _matrix_rows(ngram: int, percent: int, frequent, id_type: pa.DataType):
     return run
 
 
+def _marks(grams: DataFrame) -> np.ndarray:
+    """A bit for each n-gram, by its lowest bits."""
+    place = F.col("gram").bitwiseAND(SHARED_BITS - 1)
+    words = grams.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(gram & 63 as int)))").alias("bits")).toArrow()
+    marks = np.zeros(SHARED_BITS // 64, np.int64)
+    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return marks
+
+
+def _marked_entries(marks):
+    """An entry ``(id, n, pos, gram)`` for each n-gram of the first ones whose bit is set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = marks.value
+        for batch in batches:
+            lead = batch.column("lead")
+            grams = lead.flatten().to_numpy(zero_copy_only=False)
+            length = pc.list_value_length(lead).to_numpy(zero_copy_only=False)
+            place = grams & (SHARED_BITS - 1)
+            keep = np.flatnonzero((bits[place >> 6] >> (place & 63)) & 1)
+            row = np.repeat(np.arange(len(batch)), length)[keep]
+            pos = keep - (np.cumsum(length) - length)[row]
+            rows = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), batch.column("n").take(rows), pa.array(pos.astype(np.int32)), pa.array(grams[keep])], names=["id", "n", "pos", "gram"]
+            )
+
+    return run
+
+
 def _set_rows(ngram: int, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,11 +231,11 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     arrow_id = to_arrow_type(kind)
     top = (
         texts.select("text").mapInArrow(_frequent_rows(ngram), "gram long, n long")
-        .groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas().sort_values("gram")
+        .groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()
     )
-    grams = top["gram"].to_numpy(np.int64).view(np.uint64)
+    grams = top.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    frequent = spark.sparkContext.broadcast((grams[order], top["n"].to_numpy(np.int64)[order]))
+    frequent = spark.sparkContext.broadcast((grams[order], top.column("n").to_numpy()[order]))
     longs = T.ArrayType(T.LongType())
     matrix = materialize(
         texts.mapInArrow(
@@ -212,10 +245,14 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "ngram-rows",
     )
     distinct = materialize(matrix.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("id")), "distinct-sets")
-    rows = matrix.join(distinct.select("id"), "id").dropDuplicates(["id"])
-    lead = rows.select("id", "n", F.posexplode("lead").alias("pos", "gram"))
-    blocks = materialize(lead.groupBy("gram").agg(F.count("*").alias("block")).where("block > 1"), "shared-ngrams")
-    entries = materialize(lead.join(blocks, "gram"), "shared-entries")
+    # Most n-grams occur once.  Only entries of the others leave the task that reads their row.
+    shared = matrix.select(F.explode("lead").alias("gram")).groupBy("gram").count().where("count > 1")
+    marks = spark.sparkContext.broadcast(_marks(shared))
+    entry = T.StructType([T.StructField("id", kind), T.StructField("n", T.LongType()), T.StructField("pos", T.IntegerType()), T.StructField("gram", T.LongType())])
+    lead = matrix.select("id", "n", "lead").mapInArrow(_marked_entries(marks), entry)
+    lead = materialize(lead.join(distinct.select("id"), "id", "left_semi").dropDuplicates(["id", "gram"]), "marked-entries")
+    blocks = lead.groupBy("gram").agg(F.count("*").alias("block")).where("block > 1")
+    entries = materialize(lead.join(materialize(blocks, "shared-ngrams"), "gram"), "shared-entries")
     rows = matrix.select("id", "n", "parity").join(entries.select("id").distinct(), "id").dropDuplicates(["id"])
     rows = materialize(rows, "compared-rows")
 
@@ -232,6 +269,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     possible = _possible(pairs, rows, percent)
     members = possible.select(F.col("a").alias("id")).union(possible.select("b")).union(large.select("id")).distinct()
+    members = materialize(members, "compared-ids")
     sets = materialize(
         texts.join(members, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(
             _set_rows(ngram, arrow_id), T.StructType([T.StructField("id", kind), T.StructField("grams", longs)])
