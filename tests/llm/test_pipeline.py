@@ -15,3 +15,15 @@ def test_pipeline_runs_and_keeps_columns(spark):
         assert 0 < docs.count()
     ids = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert ids.count() == docs.count() and "ids" in ids.columns
+
+
+def test_repeated_rows_leave_one_whole_document(spark):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    near = text("a") + " more"
+    rows = [(5, text("a")), (5, text("a")), (None, text("a")), (7, near), (None, text("b")), (None, text("b") + " more"), (8, text("c")), (9, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    kept = corpus_pipeline.materialize(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "stage")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, kept, "").collect()]
+    assert len(got) == 5 and got.count((9, None)) == 2
+    assert (5, text("a")) in got and (8, text("c")) in got
+    assert [t for i, t in got if i is None] in ([text("b")], [text("b") + " more"])

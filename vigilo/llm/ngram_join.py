@@ -327,11 +327,18 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents that a group's smallest id stands for.
+    """One row of ``docs`` for each group, the one with the smallest id.
 
-    Documents without words are kept; so are rows without an id.  Of rows that
-    repeat an id, all are kept or none.
+    Documents without words are all kept.  Ids name rows only if every row has
+    its own.  Otherwise rows are numbered first, so that of repeated rows, and
+    of copies without an id, one stays as well; a row with an id goes first.
     """
-    groups = ngram_groups(docs, id_col, text_col, **options)
-    gone = groups.where("id <> component_id").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    shared = docs.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("n")).where("n > 1 OR id IS NULL")
+    if shared.isEmpty():
+        gone = ngram_groups(docs, id_col, text_col, **options).where("id <> component_id").select(F.col("id").alias("_gone"))
+        return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = ngram_groups(rows, "_row", text_col, **options).select(F.col("id").alias("_row"), "component_id")
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
+    first = rows.select("_row", id_col).join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(*docs.columns)
