@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
+
 from vigilo.llm import language_model, quality
 
 WORDS = "the of and to a in is that for it was on are as with his they at be this".split()
@@ -46,3 +49,17 @@ def test_language_model_prefers_word_order_of_the_corpus(spark):
     got = {r.doc_id: r for r in language_model.score_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert sum(got[i].log_likelihood > got[100 + i].log_likelihood for i in range(100)) > 95
     assert got[200].log_likelihood == got[201].log_likelihood == 0 and got[5].n_words == len(real[5])
+
+
+@pytest.mark.parametrize("frequent", [100, 1 << 18])
+def test_language_model_counts_every_word_exactly(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "ROUNDS", 1)
+    words = [f"c{i}" for i in range(98)] * 60 + ["kalle"] * 40 + ["pille"] * 8 + [f"junk{i}le" for i in range(150_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i::50])) for i in range(50)], "doc_id long, text string")
+    model = language_model.fit_language_model(docs)
+    rows = [(1, "kalle"), (2, "pille"), (3, "junk5le"), (1, "kalle"), (4, "neverseenle"), (5, None)]
+    got = language_model.score_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    score = {r.doc_id: r.log_likelihood for r in got}
+    assert len(got) == len(rows) and score[5] == 0
+    assert [score[i] - score[3] for i in (1, 2, 4)] == pytest.approx([math.log(40), math.log(8), 0], abs=1e-3)

@@ -1,15 +1,19 @@
 """Scores of documents by a small bidirectional language model.
 
 Every word is hidden in turn and predicted from the two words on either side;
-the logarithms of these probabilities add up to the document's score.  A word's
-probability is that of its class, which the network predicts, times the word's
-share in the class, which comes from counts over the whole corpus.  Classes hold
-words of similar frequency and about equal total weight, so very common words
-have classes of their own.
-
-Training follows the corpus: windows are drawn at a fixed rate from all
-documents and dealt into shards; each shard trains the network from the same
-start, and the mean of their weights starts the next round.
+the logarithms of these probabilities add up to the document's score.  The
+network reads a vector for each of the four words and predicts the class of the
+hidden one.  The commonest words are classes of their own, all others are classed
+by their ending, which tells much of how a word is used.  A word's probability is
+that of its class times its share in the class, from exact counts of all words.
+
+A word's vector is the sum of two rows of one table, picked by its hash.  So each
+word has a vector of its own, and the network's size does not follow the corpus.
+The counts do; they stay in a table that is joined to the texts, except those of
+frequent words, which every task knows.
+
+Each task trains the network on its part of the texts, from the same start.  The
+mean of their weights starts the next round.
 """
 
 from __future__ import annotations
@@ -18,156 +22,198 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilo.llm.words import Words, mix, split_words
+from vigilo.llm.words import Words, split_words
 from vigilo.sources.store import materialize
 
-# Words are counted by hash; the table's size does not depend on the corpus.
-BUCKETS = 1 << 16
-CLASSES = 64
+# Words whose counts every task knows.  The number only bounds what is broadcast
+# (16 bytes each); scores are the same for any value.
+FREQUENT = 1 << 18
+OWN = 96
+ENDINGS = 32
+CLASSES = OWN + ENDINGS
+ROWS = 1 << 15
+WIDTH = 16
 HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
-# One window in so many words is trained on, in shards of about so many windows.
-WINDOW_RATE = 64
-SHARD_WINDOWS = 50_000
+REACH = 2
+# Windows of one gradient step.
+STEP = 512
+RATE = 0.05
 ROUNDS = 2
+# One step in so many is taken.
+STEP_RATE = 64
+
+SHAPES = ((ROWS, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 
 
 class Model(NamedTuple):
-    classes: np.ndarray  # class of each bucket
-    share: np.ndarray  # log share of each bucket in its class
+    words: np.ndarray  # sorted hashes of frequent words
+    logs: np.ndarray  # logarithms of their counts
+    own: np.ndarray  # class of each if it has its own, else -1
+    totals: np.ndarray  # logarithm of the count of all words of a class
     weights: np.ndarray  # all weights of the network in one row
+    counts: DataFrame | None  # (word, n) of all other words, if there are any
+
 
+class Windows(NamedTuple):
+    """What the network sees of each word and its neighbours."""
 
-SHAPES = ((len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+    known: np.ndarray  # place among the frequent words, or -1
+    classes: np.ndarray
+    rows: np.ndarray  # the two rows of its vector
+    inside: np.ndarray  # whether the text reaches to each side
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     parts = np.split(weights, np.cumsum([int(np.prod(s)) for s in SHAPES])[:-1])
-    return [p.reshape(s) for p, s in zip(parts, SHAPES)]
+    return [p.reshape(s).copy() for p, s in zip(parts, SHAPES)]
+
+
+def _endings(words: Words) -> np.ndarray:
+    """A number below ``ENDINGS`` from the last two bytes of each word."""
+    last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
+    return (last.astype(np.int64) * 31 + before * np.int64(17)) % 8191 % ENDINGS
 
 
-def _bucket(words: Words) -> np.ndarray:
-    return (words.hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
+def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    if not len(table):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return np.where(table[at] == hashes, at, -1)
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        count = np.zeros(BUCKETS, np.int64)
         for words in split_words(batch.column(0)):
-            count += np.bincount(_bucket(words), minlength=BUCKETS)
-        seen = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(count[seen])], names=["bucket", "n"])
-
-
-def _around(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every word, and the classes at each side of it; past the ends of a text it is ``CLASSES``."""
-    own = classes[_bucket(words)]
-    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    at = np.arange(len(own))
-    sides = np.full((len(SIDES), len(own)), CLASSES, np.int16)
-    for k, side in enumerate(SIDES):
-        there = at + side
-        inside = (there >= words.bounds[row]) & (there < words.bounds[row + 1])
-        sides[k, inside] = own[there[inside]]
-    return own, sides
-
+            found, first, count = np.unique(words.hashes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(_endings(words)[first].astype(np.int32)), pa.array(count.astype(np.int64))], names=["word", "ending", "n"]
+            )
+
+
+def _windows(words: Words, table: np.ndarray, own: np.ndarray) -> Windows:
+    known = _known(table, words.hashes)
+    classes = np.where(known >= 0, own[known], -1) if len(own) else known
+    classes = np.where(classes >= 0, classes, OWN + _endings(words))
+    rows = np.stack([words.hashes & np.uint64(ROWS - 1), (words.hashes >> np.uint64(32)) & np.uint64(ROWS - 1)]).astype(np.int64)
+    length = np.diff(words.bounds)
+    place = np.arange(len(known)) - np.repeat(words.bounds[:-1], length)
+    there = place[:, None] + np.array(SIDES)
+    return Windows(known, classes, rows, (there >= 0) & (there < np.repeat(length, length)[:, None]))
+
+
+def _predict(layers: list[np.ndarray], seen: Windows, first: int, last: int):
+    """Input, hidden layer and log-probabilities of the classes for words ``first`` to ``last``."""
+    low, high = max(0, first - REACH), min(len(seen.classes), last + REACH)
+    vectors = np.zeros((last - first + 2 * REACH, WIDTH), np.float32)
+    a, b = seen.rows[:, low:high]
+    vectors[low - first + REACH : high - first + REACH] = layers[0][a] + layers[0][b]
+    x = np.stack([vectors[REACH + s : REACH + s + last - first] for s in SIDES], 1) * seen.inside[first:last, :, None]
+    x = x.reshape(last - first, -1)
+    h = np.tanh(x @ layers[1] + layers[2])
+    out = h @ layers[3] + layers[4]
+    out -= out.max(1, keepdims=True)
+    out -= np.log(np.exp(out).sum(1, keepdims=True))
+    return x, h, out
+
+
+def train(layers: list[np.ndarray], squares: list[np.ndarray], uses: np.ndarray, seen: Windows) -> None:
+    """One pass over windows drawn at a fixed rate; each weight's steps shrink with its past gradients."""
+    for first in range(0, len(seen.classes), STEP * STEP_RATE):
+        last = min(first + STEP, len(seen.classes))
+        x, h, d = _predict(layers, seen, first, last)
+        np.exp(d, out=d)
+        d[np.arange(last - first), seen.classes[first:last]] -= 1
+        d /= STEP
+        dh = (d @ layers[3].T) * (1 - h * h)
+        dx = (dh @ layers[1].T).reshape(last - first, len(SIDES), WIDTH) * seen.inside[first:last, :, None]
+        for k, g in enumerate((x.T @ dh, dh.sum(0), h.T @ d, d.sum(0)), 1):
+            squares[k] += g * g
+            layers[k] -= RATE * g / np.sqrt(squares[k] + 1e-12)
+        dv = np.zeros((last - first + 2 * REACH, WIDTH), np.float32)
+        for k, s in enumerate(SIDES):
+            dv[REACH + s : REACH + s + last - first] += dx[:, k]
+        low, high = max(0, first - REACH), min(len(seen.classes), last + REACH)
+        dv = dv[low - first + REACH : high - first + REACH]
+        rows = seen.rows[:, low:high].ravel()
+        order = np.argsort(rows)
+        rows = rows[order]
+        start = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        g, rows = np.add.reduceat(dv[order % len(dv)], start), rows[start]
+        squares[0][rows] += (g * g).mean(1, keepdims=True)
+        layers[0][rows] -= RATE * g / np.sqrt(squares[0][rows] + 1e-12)
+        uses[rows] += 1
+
+
+def _trained_rows(shared):
+    """The weights after a pass over the task's texts, and how often each was trained."""
 
-def _window_rows(classes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, own, weights = shared.value
+        layers = _layers(weights)
+        squares = [np.zeros((ROWS, 1), np.float32), *[np.zeros(s, np.float32) for s in SHAPES[1:]]]
+        uses, windows = np.zeros(ROWS, np.int64), 0
         for batch in batches:
             for words in split_words(batch.column(0)):
-                own, sides = _around(words, classes.value)
-                # Drawn by the words around a place, so that reruns agree.
-                mark = mix(words.hashes + np.roll(words.hashes, 1) * np.uint64(3) + np.arange(len(own)).astype(np.uint64))
-                some = np.flatnonzero(mark % np.uint64(WINDOW_RATE) == 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((mark[some] >> np.uint64(8)).view(np.int64)), *[pa.array(c[some].astype(np.int16)) for c in (own, *sides)]],
-                    names=["mark", "word", *[f"s{k}" for k in range(len(SIDES))]],
-                )
+                train(layers, squares, uses, _windows(words, table, own))
+                windows += len(words.hashes)
+        times = np.r_[np.repeat(uses, WIDTH), np.full(len(weights) - ROWS * WIDTH, windows)]
+        place = np.flatnonzero(times)
+        value = np.concatenate([x.ravel() for x in layers])[place].astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(times[place]), pa.array(value)], names=["place", "times", "value"])
 
     return run
 
 
-def _predict(layers: list[np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of the classes."""
-    h = layers[1] + sum(layers[0][k][sides[k]] for k in range(len(SIDES)))
-    h = np.tanh(h)
-    out = h @ layers[2] + layers[3]
-    out -= out.max(1, keepdims=True)
-    out -= np.log(np.exp(out).sum(1, keepdims=True))
-    return h, out
-
-
-def train(weights: np.ndarray, word: np.ndarray, sides: np.ndarray, rate: float = 0.2) -> np.ndarray:
-    """One pass over the windows with plain gradient steps."""
-    layers = [x.copy() for x in _layers(weights)]
-    for first in range(0, len(word), 128):
-        w, s = word[first : first + 128], sides[:, first : first + 128]
-        h, logs = _predict(layers, s)
-        d = np.exp(logs)
-        d[np.arange(len(w)), w] -= 1
-        d *= rate / len(w)
-        dh = (d @ layers[2].T) * (1 - h * h)
-        layers[2] -= h.T @ d
-        layers[3] -= d.sum(0)
-        layers[1] -= dh.sum(0)
-        for k in range(len(SIDES)):
-            np.subtract.at(layers[0][k], s[k], dh)
-    return np.concatenate([x.ravel() for x in layers])
-
-
 def fit_language_model(docs: DataFrame, text_col: str = "text", *, seed: int = 0) -> Model:
     """Count all words and train on windows from all documents."""
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("text"))
-    found = texts.mapInArrow(_count_rows, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    count = np.ones(BUCKETS)
-    count[found["bucket"].to_numpy(np.int64)] += found["n"].to_numpy(np.float64)
-    order = np.argsort(-count, kind="stable")
-    classes = np.zeros(BUCKETS, np.int16)
-    weight = np.sqrt(count[order])  # between equal numbers of words and equal weight
-    classes[order] = np.minimum(np.cumsum(weight) - weight, weight.sum() - 1) * CLASSES // weight.sum()
-    share = np.log(count / np.bincount(classes, count, CLASSES)[classes])
+    counts = texts.mapInArrow(_count_rows, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
+    counts = materialize(counts, "word-counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    word, ending, n = (top.column(c).to_numpy() for c in ("word", "ending", "n"))
+    totals = np.zeros(CLASSES)
+    for r in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        totals[OWN + r.ending] = r.n
+    totals[: len(n[:OWN])] = n[:OWN]
+    np.subtract.at(totals, OWN + ending[:OWN], n[:OWN])
+    totals = np.log(np.maximum(totals, 1))
+    order = np.argsort(word.view(np.uint64))
+    words, own = word.view(np.uint64)[order], np.where(order < OWN, order, -1)
 
     rng = np.random.default_rng(seed)
-    weights = np.concatenate([rng.normal(0, 0.1, int(np.prod(s))) * (len(s) > 1) for s in SHAPES]).astype(np.float32)
-    names = [f"s{k}" for k in range(len(SIDES))]
-    windows = texts.mapInArrow(_window_rows(spark.sparkContext.broadcast(classes)), T.StructType([T.StructField("mark", T.LongType()), *[T.StructField(n, T.ShortType()) for n in ("word", *names)]]))
-    windows = materialize(windows, "windows")
-    shards = 1 + windows.count() // SHARD_WINDOWS
-    for turn in range(ROUNDS):
-        now = spark.sparkContext.broadcast(weights)
-
-        def run(part: pd.DataFrame) -> pd.DataFrame:
-            part = part.sort_values(["mark", "word", *names])
-            new = train(now.value, part["word"].to_numpy(np.int64), part[names].to_numpy(np.int64).T)
-            return pd.DataFrame({"place": np.arange(len(new)), "value": new.astype(np.float64)})
-
-        shard = F.pmod(F.xxhash64("mark", F.lit(turn)), F.lit(shards))
-        mean = windows.withColumn("shard", shard).groupBy("shard").applyInPandas(run, "place int, value double").groupBy("place").agg(F.avg("value").alias("value"))
-        mean = mean.toPandas()
-        if len(mean):
-            weights = mean.sort_values("place")["value"].to_numpy(np.float32)
-    return Model(classes, share.astype(np.float32), weights)
+    weights = np.concatenate([*[rng.normal(0, 0.1, int(np.prod(s))) * (len(s) > 1) for s in SHAPES[:-1]], totals - totals.max()]).astype(np.float32)
+    few = np.flatnonzero(own >= 0)
+    for _ in range(ROUNDS):
+        now = spark.sparkContext.broadcast((words[few], own[few], weights))
+        parts = texts.mapInArrow(_trained_rows(now), "place int, times long, value double")
+        mean = parts.groupBy("place").agg((F.sum(F.col("value") * F.col("times")) / F.sum("times")).alias("value")).toArrow()
+        weights = weights.copy()
+        weights[mean.column("place").to_numpy()] = mean.column("value").to_numpy()
+    # A word seen once adds the logarithm of 1, which is nothing.
+    rest = counts.where("n > 1").select("word", "n") if len(word) == FREQUENT else None
+    return Model(words, np.log(n[order]), own, totals, weights, rest)
 
 
 def _score_rows(model, schema: pa.Schema, at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, share, weights = model.value
+        table, logs, own, totals, weights = model.value
         layers = _layers(weights)
         for batch in batches:
             for words in split_words(batch.column(at)):
-                own, sides = _around(words, classes)
-                score = share[_bucket(words)].astype(np.float64)
-                for first in range(0, len(own), 8192):
-                    part = slice(first, first + 8192)
-                    score[part] += _predict(layers, sides[:, part])[1][np.arange(len(own[part])), own[part]]
+                seen = _windows(words, table, own)
+                score = -totals[seen.classes]
+                common = np.flatnonzero(seen.known >= 0)
+                score[common] += logs[seen.known[common]]
+                for first in range(0, len(score), STEP):
+                    last = min(first + STEP, len(score))
+                    score[first:last] += _predict(layers, seen, first, last)[2][np.arange(last - first), seen.classes[first:last]]
                 total = np.r_[0, np.cumsum(score)][words.bounds]
                 columns = [*batch.slice(words.first, words.last - words.first).columns, pa.array(np.diff(words.bounds)), pa.array(np.diff(total))]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -175,14 +221,45 @@ def _score_rows(model, schema: pa.Schema, at: int):
     return run
 
 
+def _rare_rows(model):
+    """How often each text, named by two hashes, holds each word that is not frequent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = model.value[0]
+        for batch in batches:
+            for words in split_words(batch.column(2)):
+                rare = np.flatnonzero(_known(table, words.hashes) < 0)
+                row, word = np.searchsorted(words.bounds, rare, "right") - 1, words.hashes[rare]
+                order = np.lexsort((word, row))
+                row, word = row[order], word[order]
+                first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (word[1:] != word[:-1])][: len(row)])
+                text = pa.array(words.first + row[first])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(text), batch.column(1).take(text), pa.array(word[first].view(np.int64)), pa.array(np.diff(np.r_[first, len(row)]).astype(np.int64))],
+                    names=["_a", "_b", "word", "times"],
+                )
+
+    return run
+
+
 def score_likelihood(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``log_likelihood``, the sum over all words of each whole text.
 
-    Both are 0 for null and empty texts.  Columns of these names are replaced.
+    Both are 0 for null and empty texts.  A word that the model never saw counts
+    as seen once.  Columns of these names are replaced.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     own = docs.drop("n_words", "log_likelihood")
     schema = T.StructType([*own.schema, T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    return own.mapInArrow(_score_rows(shared, to_arrow_schema(schema), own.columns.index(text_col)), schema)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model[:-1]))
+    if model.counts is None:
+        return own.mapInArrow(_score_rows(shared, to_arrow_schema(schema), own.columns.index(text_col)), schema)
+    names = [F.xxhash64(text_col).alias("_a"), F.xxhash64(F.lit(1), text_col).alias("_b")]
+    rare = own.select(*names, text_col).mapInArrow(_rare_rows(shared), "_a long, _b long, word long, times long").dropDuplicates(["_a", "_b", "word"])
+    rare = rare.join(model.counts, "word").groupBy("_a", "_b").agg(F.sum(F.col("times") * F.log("n")).alias("_rare"))
+    keyed = own.select("*", *names)
+    both = T.StructType([*keyed.schema, *schema[-2:]])
+    scored = keyed.mapInArrow(_score_rows(shared, to_arrow_schema(both), own.columns.index(text_col)), both)
+    score = (F.col("log_likelihood") + F.coalesce("_rare", F.lit(0.0))).alias("log_likelihood")
+    return scored.join(materialize(rare, "rare-words"), ["_a", "_b"], "left").select(*own.columns, "n_words", score)
