@@ -63,3 +63,32 @@ def test_language_model_counts_every_word_exactly(spark, monkeypatch, frequent):
     score = {r.doc_id: r.log_likelihood for r in got}
     assert len(got) == len(rows) and score[5] == 0
     assert [score[i] - score[3] for i in (1, 2, 4)] == pytest.approx([math.log(40), math.log(8), 0], abs=1e-3)
+
+
+def test_language_model_reads_neighbours_as_words(spark):
+    rng = random.Random(3)
+
+    def text(swap):
+        picks = [rng.randrange(400) for _ in range(60)]
+        return " ".join(f"n{i}x {('ka', 'to')[(i + swap) % 2]}" for i in picks)
+
+    docs = spark.createDataFrame([(i, text(0)) for i in range(3000)], "doc_id long, text string").repartition(3)
+    model = language_model.fit_language_model(docs)
+    tests = spark.createDataFrame([(i, text(i // 100)) for i in range(200)], "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in language_model.score_likelihood(tests, model).collect()}
+    assert sum(got[i] > got[100 + i] for i in range(100)) > 95
+
+
+def test_language_model_learns_from_every_window(spark):
+    rng = random.Random(5)
+
+    def text():
+        at = rng.randrange(20)
+        return [WORDS[(at + i) % 20] for i in range(12)]
+
+    docs = spark.createDataFrame([(i, " ".join(text())) for i in range(1500)], "doc_id long, text string").coalesce(1)
+    model = language_model.fit_language_model(docs)
+    real = [text() for _ in range(100)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(real)] + [(100 + i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(real)]
+    got = {r.doc_id: r.log_likelihood for r in language_model.score_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert sum(got[i] > got[100 + i] for i in range(100)) > 95

@@ -45,8 +45,6 @@ REACH = 2
 STEP = 512
 RATE = 0.05
 ROUNDS = 2
-# One step in so many is taken.
-STEP_RATE = 64
 
 SHAPES = ((ROWS, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 
@@ -123,8 +121,8 @@ def _predict(layers: list[np.ndarray], seen: Windows, first: int, last: int):
 
 
 def train(layers: list[np.ndarray], squares: list[np.ndarray], uses: np.ndarray, seen: Windows) -> None:
-    """One pass over windows drawn at a fixed rate; each weight's steps shrink with its past gradients."""
-    for first in range(0, len(seen.classes), STEP * STEP_RATE):
+    """One pass over all windows; each weight's steps shrink with its past gradients."""
+    for first in range(0, len(seen.classes), STEP):
         last = min(first + STEP, len(seen.classes))
         x, h, d = _predict(layers, seen, first, last)
         np.exp(d, out=d)
@@ -171,7 +169,7 @@ def _trained_rows(shared):
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", *, seed: int = 0) -> Model:
-    """Count all words and train on windows from all documents."""
+    """Count all words and train on every window of all documents."""
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("text"))
     counts = texts.mapInArrow(_count_rows, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
