@@ -8,7 +8,7 @@ from helpers import assert_same_rows, database, duck, spark_rows
 from vigilo.jobs import backup as jobs
 from vigilo.plans import nightly
 from vigilo.sources import snapshots as snap
-from vigilo.sources.store import RunStore
+from vigilo.sources.store import RunStore, list_dir
 from vigilo.sources.tables import DATABASE_TABLES, read_table, table_path
 
 CASES = [
@@ -61,10 +61,41 @@ def test_failed_step_is_reported_and_skipped(spark):
     assert rows[1].rows_before == total and rows[1].rows_removed == total - tables.df("mon_events").count()
 
 
-def test_expiry_only_removes_files_of_this_run(spark):
+NOW = 1711972800  # 2024-04-01 12:00 UTC
+DAY = 86400
+
+
+def _snapshots(spark, store, root, ages):
+    for age in ages:
+        snap.export_snapshot(store, {"mon_hosts": spark.range(age)}, root, "config", NOW // DAY * DAY - age * DAY, "UTC")
+
+
+def test_expiry_deletes_whole_old_snapshots(spark):
     store = RunStore(spark, "expiry-test")
-    path = store.write(spark.range(3), store.path("b", "old.parquet"))
-    future = 4102444800  # 2100-01-01: every file is far older than a day
-    gone = snap.expire_snapshots(store, store.path("b"), future, 1).collect()
-    assert gone and all(r.removed for r in gone)
-    assert path
+    root = store.path("b")
+    _snapshots(spark, store, root, [38, 39, 40])
+    # Dated like a snapshot, but without a manifest.
+    other = store.write(spark.range(3), f"{root}/2023/01/01/0000/notes.parquet")
+    gone = snap.expire_snapshots(store, root, NOW, 38).orderBy("snapshot_date").collect()
+    assert [(r.folder, r.removed) for r in gone] == [(f"{root}/2024/02/21/0000", True), (f"{root}/2024/02/22/0000", True)]
+    assert [(str(r.snapshot_date), r.rows) for r in snap.snapshot_counts(spark, root, "mon_hosts").collect()] == [("2024-02-23", 38)]
+    assert list_dir(spark, f"{root}/2024/02") == ["23"]
+    assert spark.read.parquet(other).count() == 3
+    assert snap.expire_snapshots(store, root, NOW, 38).count() == 0
+
+
+def test_expiry_lists_snapshots_of_earlier_runs(spark):
+    root = RunStore(spark, "expiry-earlier").path("b")
+    _snapshots(spark, RunStore.at(spark, root), root, [50, 1])
+    later = RunStore.at(spark, root)
+    _snapshots(spark, later, root, [60])
+    assert [r.removed for r in snap.expire_snapshots(later, root, NOW, 38).orderBy("snapshot_date").collect()] == [True, False]
+    assert len(snap.list_snapshots(spark, root)) == 2
+
+
+def test_nightly_run_keeps_snapshots_in_a_lasting_folder(spark):
+    tables = nightly.TableSet(spark, {n: table_path(database("sf0.001"), n) for n in ("mon_hosts", "mon_items")})
+    backups = RunStore(spark, "lasting").path("backups")
+    for day in range(2):
+        nightly.standby_config_backup(RunStore(spark, "standby-test"), tables, NOW + day * DAY, "UTC", 30, backups)
+    assert [str(d) for _, d in snap.list_snapshots(spark, backups)] == ["2024-04-01", "2024-04-02"]

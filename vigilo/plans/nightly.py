@@ -146,32 +146,49 @@ def restore_scripts_step(store: RunStore, tables: TableSet) -> None:
     write_documents(store, store.spark.read.parquet(saved), store.path("restore", "scripts"), "host", "script", "restore.sh")
 
 
-def nightly_housekeeping_backup(store: RunStore, tables: TableSet, now: int, tz: str, keep_days: int) -> DataFrame:
-    """Restore scripts, the cleanup chain, a snapshot without raw numeric samples, expiry, compaction."""
+def _backup_store(store: RunStore, backups: str | None) -> RunStore:
+    """Where snapshots go: the lasting folder ``backups``, or one inside the run folder."""
+    return RunStore.at(store.spark, backups or store.path("backups"))
+
+
+def expire_backups(backups: RunStore, now: int, keep_days: int) -> None:
+    """Delete expired snapshots of this run and log those that earlier runs left."""
+    for row in snap.expire_snapshots(backups, backups.root, now, keep_days).where("NOT removed").toLocalIterator():
+        log.warning("snapshot %s of an earlier run is older than %d days", row.folder, keep_days)
+
+
+def nightly_housekeeping_backup(store: RunStore, tables: TableSet, now: int, tz: str, keep_days: int, backups: str | None = None) -> DataFrame:
+    """Restore scripts, the cleanup chain, a snapshot without raw numeric samples, expiry, compaction.
+
+    ``backups`` is the folder that holds the snapshots of all runs.
+    """
     _guarded("restore scripts", lambda: restore_scripts_step(store, tables))
     report = run_housekeeping(store, tables)
-    backups = store.path("backups")
-    _guarded("snapshot", lambda: snap.export_snapshot(store, tables.frames(), backups, "no_raw_numeric", now, tz))
-    _guarded("snapshot expiry", lambda: snap.expire_snapshots(store, backups, now, keep_days))
+    kept = _backup_store(store, backups)
+    _guarded("snapshot", lambda: snap.export_snapshot(kept, tables.frames(), kept.root, "no_raw_numeric", now, tz))
+    _guarded("snapshot expiry", lambda: expire_backups(kept, now, keep_days))
     config = {name: tables.paths[name] for name in CONFIG_TABLES}
     _guarded("table compaction", lambda: rt.compact_tables(store, config, store.path("compacted")))
     return report
 
 
-def nightly_backup_classic(store: RunStore, tables: TableSet, now: int, tz: str, keep_days: int) -> DataFrame:
-    """Orphan-event rules and sentinel repeat discarding, then schema and configuration snapshots."""
+def nightly_backup_classic(store: RunStore, tables: TableSet, now: int, tz: str, keep_days: int, backups: str | None = None) -> DataFrame:
+    """Orphan-event rules and sentinel repeat discarding, then schema and configuration snapshots.
+
+    Each kind of snapshot has its own folder under ``backups``.
+    """
     report = run_steps(store, tables, classic_steps(tables))
     write_back(store, tables, (EVENTS, HISTORY_TEXT))
-    backups = store.path("backups")
-    _guarded("schema snapshot", lambda: snap.export_snapshot(store, tables.frames(), f"{backups}/schema", "schema", now, tz))
-    _guarded("config snapshot", lambda: snap.export_snapshot(store, tables.frames(), f"{backups}/config", "config", now, tz))
-    _guarded("snapshot expiry", lambda: snap.expire_snapshots(store, backups, now, keep_days))
+    for profile in ("schema", "config"):
+        kept = _backup_store(store, f"{backups or store.path('backups')}/{profile}")
+        _guarded(f"{profile} snapshot", lambda: snap.export_snapshot(kept, tables.frames(), kept.root, profile, now, tz))
+        _guarded(f"expiry of {profile} snapshots", lambda: expire_backups(kept, now, keep_days))
     return report
 
 
-def standby_config_backup(store: RunStore, tables: TableSet, now: int, tz: str, keep_days: int) -> DataFrame:
+def standby_config_backup(store: RunStore, tables: TableSet, now: int, tz: str, keep_days: int, backups: str | None = None) -> DataFrame:
     """A configuration snapshot of the tables as given (a standby runs no cleanup), then expiry."""
-    backups = store.path("backups")
-    manifest = snap.export_snapshot(store, tables.frames(), backups, "config", now, tz)
-    _guarded("snapshot expiry", lambda: snap.expire_snapshots(store, backups, now, keep_days))
+    kept = _backup_store(store, backups)
+    manifest = snap.export_snapshot(kept, tables.frames(), kept.root, "config", now, tz)
+    _guarded("snapshot expiry", lambda: expire_backups(kept, now, keep_days))
     return manifest

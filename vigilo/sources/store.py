@@ -13,6 +13,7 @@ caller, a setting or the data are never deleted.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -72,6 +73,18 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a file system pattern."""
+    p, fs = _jvm_fs(spark, pattern)
+    location = pattern[: len(pattern) - len(path_of(pattern))]
+    return sorted(location + path_of(s.getPath().toString()) for s in fs.globStatus(p) or [])
+
+
+def path_of(location: str) -> str:
+    """The path in a location, without its scheme and authority."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "", location)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Small control files (run markers), read on the driver through the file system; ``None`` when absent."""
     p, fs = _jvm_fs(spark, path)
@@ -119,6 +132,16 @@ class RunStore:
         self._owned.add(path.rstrip("/"))
         return path
 
+    def claim_folder(self, path: str) -> str:
+        """Claim a folder about to be written, together with its parents that don't exist yet."""
+        top = path.rstrip("/")
+        if path_exists(self.spark, top):
+            return path
+        while top != self.root and not path_exists(self.spark, top.rsplit("/", 1)[0]):
+            top = top.rsplit("/", 1)[0]
+        self.claim(top)
+        return path
+
     # ----------------------------------------------------------------- writes
     def write(
         self,

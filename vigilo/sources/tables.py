@@ -8,11 +8,14 @@ filters given here reach the Parquet scan (``PushedFilters`` /
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilo.sources.store import glob_paths
+
 HOSTS = "mon_hosts"
 ITEMS = "mon_items"
 APPLICATIONS = "mon_applications"
@@ -80,6 +83,16 @@ def scan_table(
     return df
 
 
+def fleet_databases(spark: SparkSession, fleet_root: str, db_pattern: str = r"^z[0-9][0-9]$") -> list[tuple[str, str, str]]:
+    """``(server, db, folder)`` of every database whose name matches, with or without rows."""
+    found = []
+    for folder in glob_paths(spark, f"{fleet_root.rstrip('/')}/server=*/db=*"):
+        server, db = (part.split("=", 1)[1] for part in folder.split("/")[-2:])
+        if re.search(db_pattern, db):
+            found.append((server, db, folder))
+    return found
+
+
 def scan_fleet(
     spark: SparkSession,
     fleet_root: str,
