@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import glob
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, database, duck, spark_rows
+from vigilo.functions.lines import line_changes, lines
 from vigilo.jobs import state as jobs
 from vigilo.operators import state as st
+from vigilo.operators.samples import latest_value
+from vigilo.plans.nightly import TableSet
+from vigilo.plans.restore import restore_snapshot
 from vigilo.sources.documents import write_documents
+from vigilo.sources.snapshots import export_snapshot, snapshot_folder
 from vigilo.sources.store import RunStore
+from vigilo.sources.tables import read_table
 
 CASES = [
     (jobs.tagged_items, jobs.TAGGED_ITEMS_SQL),
@@ -20,6 +28,7 @@ CASES = [
     (jobs.select_problems, jobs.SELECTED_PROBLEMS_SQL),
     (jobs.close_problems, jobs.ACKNOWLEDGEMENTS_SQL),
     (jobs.service_sla, jobs.SERVICE_SLA_SQL),
+    (jobs.config_file_changes, jobs.CONFIG_FILE_CHANGES_SQL),
 ]
 
 
@@ -44,10 +53,9 @@ def test_restore_files_hold_scripts_byte_for_byte(spark):
         [("db 01", "#!/bin/bash\n\n# a\nx \t\r\n\n\n"), ("web/02", "#!/bin/bash\n\n# b\n\n")], "host string, script string"
     )
     path = write_documents(store, docs, store.path("scripts"), "host", "script", "restore.sh")
-    files = sorted(glob.glob(path.replace("file:", "") + "/host=*/restore.sh"))
-    assert len(files) == 2
-    contents = sorted(open(f, "rb").read().decode() for f in files)
-    assert contents == sorted(r.script for r in docs.collect())
+    folder = path.replace("file:", "")
+    assert {open(f"{folder}/{name}/restore.sh", "rb").read().decode() for name in ("db 01", "web%2F02")} == {r.script for r in docs.collect()}
+    assert len(glob.glob(f"{folder}*/*/*")) == 2
 
 
 def test_sla_states(spark):
@@ -127,3 +135,39 @@ def test_kilo_units_compat(spark):
     old = [tuple(r.u) for r in df.select(normalize_units(F.col("units"), F.col("type"), compat=True).alias("u")).collect()]
     assert new == [("B", 1, "1000", 0), ("bps", 1, "1000", 1)]
     assert old == [("B", 1, ".001", 0), ("bps", 1, ".001", 1)]
+
+
+def test_line_changes(spark):
+    # Made-up file versions for the test.
+    versions = [None, "", "\n", "a\nb\na\n", "b\na", "a\na\na\nb", "a \nb\r\n", "a\n\n\nb", "x" * 50_000]
+    pairs = [(a, b) for a in versions for b in versions]
+    df = spark.createDataFrame(pairs, "old string, new string")
+    count = lambda text: Counter((text or "").removesuffix("\n").split("\n") if text else [])
+    want = [((count(b) - count(a)).total(), (count(a) - count(b)).total()) for a, b in pairs]
+    assert [tuple(r.c) for r in df.select(line_changes(F.col("old"), F.col("new")).alias("c")).collect()] == want
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 86400])
+def test_file_changes_add_up_to_the_last_version(spark, bucket_seconds):
+    root = database("sf0.01")
+    samples = read_table(spark, root, "mon_history_text")
+    changes = st.config_file_changes(jobs.tagged_items(spark, root), samples, bucket_seconds=bucket_seconds)
+    totals = {r.itemid: r.n for r in changes.groupBy("itemid").agg(F.sum(F.col("lines_added") - F.col("lines_removed")).alias("n")).collect()}
+    last = latest_value(samples, jobs.tagged_items(spark, root)).select("itemid", F.size(lines(F.col("value"))).alias("n"))
+    assert totals == {r.itemid: r.n for r in last.collect()}
+
+
+def test_restoring_a_snapshot_twice_changes_nothing_more(spark):
+    store = RunStore(spark, "restore-twice")
+    ids = lambda *keys: spark.createDataFrame([(k, f"row {k}") for k in keys], "id long, text string")
+    export_snapshot(store, {"mon_hosts": ids(1, 2, 3), "mon_events": ids()}, store.path("b"), "config", 0, "UTC")
+    outside = RunStore(spark, "live-database")
+    paths = {"mon_hosts": store.write(ids(2, 3, 4, 5), store.path("live", "mon_hosts.parquet")), "mon_events": outside.write(ids(7, 7), outside.path("mon_events.parquet")), "mon_history_text": outside.write(ids(8), outside.path("text.parquet"))}
+    live = TableSet(spark, paths)
+    restore = lambda: {r[0]: r[1:] for r in restore_snapshot(store, live, snapshot_folder(store.path("b"), 0, "UTC"), ["mon_hosts", "mon_events"]).collect()}
+    assert restore() == {"mon_hosts": (4, 1, 2, 3), "mon_events": (2, 0, 2, 0)}
+    assert restore() == {"mon_hosts": (3, 0, 0, 3), "mon_events": (0, 0, 0, 0)}
+    assert live.paths["mon_hosts"] == paths["mon_hosts"] and {r.id for r in live.df("mon_hosts").collect()} == {1, 2, 3}
+    # A table of another run is not touched; the restored one lies beside it.
+    assert spark.read.parquet(paths["mon_events"]).count() == 2 and live.df("mon_events").count() == 0
+    assert live.paths["mon_history_text"] == paths["mon_history_text"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import Counter
 from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
@@ -13,6 +14,12 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, database, duck, spark_rows
 from vigilo.jobs import traps as jobs
 from vigilo.operators import traps as tp
+from vigilo.operators.mib import prepare_nodes
+from vigilo.sources import spool as spool_files
+from vigilo.sources.store import RunStore
+from vigilo.sources.tables import read_table
+from vigilo.streaming import traps as stream
+from vigilo.streaming.batches import append_batches
 
 SQL_CASES = [
     (jobs.trap_source_host, jobs.TRAP_SOURCE_HOST_SQL),
@@ -142,10 +149,7 @@ def test_route_matches_python(spark, db):
 def test_ingest_stream_equals_batch(spark):
     root = database("odd")
     streamed = jobs.ingest_traps_stream(spark, root)
-    from vigilo.sources.tables import read_table
-    from vigilo.streaming.traps import normalise_traps
-
-    batch = normalise_traps(read_table(spark, root, "mon_traps"), "Europe/Riga")
+    batch = stream.normalise_traps(read_table(spark, root, "mon_traps"), "Europe/Riga")
     assert spark_rows(streamed) == spark_rows(batch)
 
 
@@ -164,10 +168,6 @@ def test_source_host_edges(spark):
 
 
 def test_streams_resume_after_a_stop_without_loss_or_doubles(spark):
-    from vigilo.sources.store import RunStore
-    from vigilo.sources.tables import read_table
-    from vigilo.streaming import traps as stream
-
     root = database("odd")
     traps = read_table(spark, root, "mon_traps")
     hosts, items = read_table(spark, root, "mon_hosts"), read_table(spark, root, "mon_items")
@@ -210,9 +210,6 @@ def test_varbind_layout_matches_python(spark, db):
 
 
 def test_streams_read_a_folder_of_part_files(spark):
-    from vigilo.sources.store import RunStore
-    from vigilo.sources.tables import read_table
-
     root, store = database("odd"), RunStore(spark, "folder-database")
     for name in ("mon_traps", "mon_hosts", "mon_items"):
         store.write(read_table(spark, root, name).repartition(3), store.path(f"{name}.parquet"))
@@ -221,18 +218,78 @@ def test_streams_read_a_folder_of_part_files(spark):
 
 
 def test_text_spool_round_trip(spark):
-    from collections import Counter
-
-    from vigilo.sources.spool import read_trap_spool
-    from vigilo.sources.store import RunStore
-    from vigilo.sources.tables import read_table
-    from vigilo.streaming import traps as stream
-
     root = database("odd")
     store = RunStore(spark, "spool-test")
     traps = read_table(spark, root, "mon_traps")
     spool, ckpt = store.claim(store.path("spool")), store.claim(store.path("ckpt"))
     stream.ingest_traps_to_spool(stream.trap_stream(spark, root, traps.schema, "mon_traps.parquet"), spool, ckpt, "Europe/Riga")
-    got = Counter(r.record for r in read_trap_spool(spark, spool).collect())
+    got = Counter(r.record for r in spool_files.read_trap_spool(spark, spool).collect())
     want = Counter(py_full(r) for r in _rows("odd", "mon_traps"))
     assert got == want
+
+
+@pytest.mark.parametrize("db", ["sf0.01", "odd"])
+def test_uncaught_traps_match_python(spark, db):
+    hosts = [h for h in _rows(db, "mon_hosts") if h["status"] == 0 and h["ip"] is not None]
+    items = [i for i in _rows(db, "mon_items") if i["type"] == 17 and i["status"] == 0]
+    nodes = {n["oid"]: (n["module"], n["label"]) for n in _rows(db, "mon_mib_nodes")}
+    want, caught = {}, 0
+    for r in _unique(_rows(db, "mon_traps")):
+        src, value = py_host(r["pdu"]), py_full(r).split("\n", 1)[1]
+        own = {h["hostid"] for h in hosts if h["ip"] == src}
+        patterns = [re.fullmatch(r'snmptrap\["?(.*?)"?\]', i["key_"]) for i in items if i["hostid"] in own]
+        if any(m and re.search(m.group(1), value) for m in patterns):
+            caught += 1
+            continue
+        oid = next((v["value"].removeprefix("OID: ") for v in r["varbinds"] if v["oid"] == ".1.3.6.1.6.3.1.1.4.1.0"), None)
+        at = r["received_at"].replace(tzinfo=None)
+        row = want.setdefault((src, oid), [bool(own), *nodes.get(oid, (None, None)), 0, at, at])
+        row[3:] = row[3] + 1, min(row[4], at), max(row[5], at)
+    got = {(r[0], r[1]): list(r[2:]) for r in spark_rows(jobs.uncaught_traps(spark, database(db)))}
+    assert got == want
+    assert sum(r[3] for r in got.values()) + caught == len(_unique(_rows(db, "mon_traps")))
+
+
+def _decoded_records(spark, root, rows):
+    bound = {}
+    for r in jobs.decode_varbinds(spark, root).orderBy("trap_id", "position").collect():
+        bound.setdefault(r.trap_id, []).append((r.oid, r.type, r.decoded))
+    return Counter((py_header(r)[:19], py_host(r["pdu"]), tuple(bound.get(r["trap_id"], ()))) for r in rows)
+
+
+def test_spool_stream_resumes_between_files(spark):
+    root = database("odd")
+    store = RunStore(spark, "spool-stream")
+    records = tp.format_traps(read_table(spark, root, "mon_traps"), "full", "Europe/Riga").select(F.regexp_replace("record", r"\n\z", "").alias("value"))
+    spool = store.write(records.repartition(5), store.path("spool"), fmt="text")
+    files = spool_files.stream_spool_files(spark, spool, max_files=2)
+    nodes = prepare_nodes(read_table(spark, root, "mon_mib_nodes"))
+    sink, ckpt = store.path("out"), store.path("ckpt")
+    taken = []
+
+    def stops_after_one(batch):
+        # The second batch fails before anything of it is written.
+        if taken:
+            raise RuntimeError("made-up stop for the test")
+        taken.append(1)
+        return tp.decode_records(spool_files.spool_records(batch), nodes, "record_id").select("header_time", "host", "varbinds")
+
+    with pytest.raises(Exception, match="made-up stop"):
+        append_batches(files, stops_after_one, sink, ckpt)
+    part = stream.read_ingested_spool(spark, sink).count()
+    for _ in range(2):  # the second restart finds nothing new
+        stream.ingest_spool(files, nodes, sink, ckpt)
+    want = _decoded_records(spark, root, _rows("odd", "mon_traps"))
+    assert 0 < part < sum(want.values())
+    assert spark_rows(stream.read_ingested_spool(spark, sink)) == want
+
+
+def test_varbind_lines_of_a_record(spark):
+    # A made-up record: a header field that looks like the mark, and values with line feeds of their own.
+    record = (
+        "10:00:00 2024/01/01 ZBXTRAP a\nPDU INFO:\n  VARBINDS:\nVARBINDS:\n"
+        "  .1.3.6                         type=4  value=STRING: x\n  y\n\n  .1.3.7 type=2  value=\n"
+    )
+    df = spark.createDataFrame([(record,), ("10:00:00 2024/01/01 ZBXTRAP b\nPDU INFO:\nVARBINDS:\n",)], "r string")
+    got = [[tuple(v) for v in r.v] for r in df.select(spool_files.record_varbinds(F.col("r")).alias("v")).collect()]
+    assert got == [[(".1.3.6", 4, "STRING: x\n  y\n"), (".1.3.7", 2, "")], []]

@@ -86,6 +86,29 @@ FROM pieces GROUP BY host
 """
 
 
+def config_file_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When each version of a disaster-recovery file appeared, and how many lines it changed."""
+    return st.config_file_changes(_tagged(spark, root), table(spark, root, HISTORY_TEXT))
+
+
+CONFIG_FILE_CHANGES_SQL = f"""
+WITH t AS ({_TAGGED}),
+versions AS (
+  SELECT s.*, lag(value) OVER w AS before, row_number() OVER w AS rn
+  FROM mon_history_text s WHERE s.itemid IN (SELECT itemid FROM t)
+  WINDOW w AS (PARTITION BY itemid ORDER BY clock, ns, value NULLS FIRST)),
+changes AS (SELECT *, row_number() OVER () AS id FROM versions WHERE rn = 1 OR value IS DISTINCT FROM before),
+lines AS (
+  SELECT id, unnest(string_split(regexp_replace(value, '\n$', ''), chr(10))) AS line, 1 AS n FROM changes WHERE value <> ''
+  UNION ALL
+  SELECT id, unnest(string_split(regexp_replace(before, '\n$', ''), chr(10))), -1 FROM changes WHERE before <> '' AND rn > 1),
+moved AS (SELECT id, line, sum(n) AS n FROM lines GROUP BY id, line),
+counts AS (SELECT id, sum(greatest(n, 0)) AS added, sum(greatest(-n, 0)) AS removed FROM moved GROUP BY id)
+SELECT c.itemid, t.host, t.item_name, c.clock, c.ns, coalesce(added, 0) AS lines_added, coalesce(removed, 0) AS lines_removed
+FROM changes c JOIN t ON t.itemid = c.itemid LEFT JOIN counts USING (id)
+"""
+
+
 def drop_unreachable_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Remove unreachable monitored hosts with their items, links, samples and item events."""
     store = RunStore(spark, "drop-unreachable-hosts")

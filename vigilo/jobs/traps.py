@@ -62,6 +62,11 @@ def route_traps(spark: SparkSession, root: str) -> DataFrame:
     return tp.route_traps(_traps(spark, root), table(spark, root, HOSTS), table(spark, root, ITEMS), RUN_TZ)
 
 
+def uncaught_traps(spark: SparkSession, root: str) -> DataFrame:
+    """Traps that no specific item takes, by device and notification, to show which trap items are missing."""
+    return tp.uncaught_traps(*[table(spark, root, t) for t in (TRAPS, HOSTS, ITEMS, MIB_NODES)], RUN_TZ)
+
+
 def _arriving(spark: SparkSession, root: str) -> DataFrame:
     """The trap table as a stream, be it one file or a folder of part files."""
     path = table_path(root, TRAPS)

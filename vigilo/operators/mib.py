@@ -49,6 +49,8 @@ DISCOVERY_KEY_MAX = 255
 # Root element and format version that the monitoring server's template import expects.
 EXPORT_ROOT_TAG = "zabbix_export"
 EXPORT_VERSION = "3.0"
+# What follows a column's OID in the OID of an item prototype.
+PROTOTYPE_INDEX = r"\.\{#SNMPINDEX\}$"
 
 
 # SNMPv3 option names (matched case-insensitively) and their codes.
@@ -522,6 +524,28 @@ def lint_mib(tree: DataFrame, nodes: DataFrame, items: DataFrame, prototypes: Da
 
 
 
+def connection_fields(options: TemplateOptions, polled: bool = True) -> list[Column]:
+    """How an exported object reaches its device: port and credentials, as macros of its template.
+
+    Traps arrive by themselves, so their objects (``polled`` false) have empty fields.
+    """
+    community = polled and options.snmp_version < 3
+    user = polled and options.snmp_version == 3
+    level, auth, priv = options.v3_codes() if user else (0, 0, 0)
+    fields = {
+        "port": "{$SNMP_PORT}" if polled else "",
+        "snmp_community": "{$SNMP_COMMUNITY}" if community else "",
+        "snmpv3_securityname": "{$SNMP_USER}" if user else "",
+        "snmpv3_contextname": "{$SNMP_CONTEXT}" if user else "",
+        "snmpv3_authpassphrase": "{$SNMP_AUTHPASS}" if user else "",
+        "snmpv3_privpassphrase": "{$SNMP_PRIVPASS}" if user else "",
+        "snmpv3_securitylevel": level,
+        "snmpv3_authprotocol": auth,
+        "snmpv3_privprotocol": priv,
+    }
+    return [F.lit(value).alias(name) for name, value in fields.items()]
+
+
 def _plural(frame: DataFrame, fields: list, wrapper: str, element: str, alias: str, sort: list[str]) -> DataFrame:
     """Per root, ``<wrapper><element>...</element>...</wrapper>`` as a struct of an array."""
     grouped = frame.groupBy("root_oid").agg(
@@ -538,6 +562,7 @@ def template_documents(
     prototypes: DataFrame,
     value_maps: DataFrame,
     export_date: str,
+    options: TemplateOptions = TemplateOptions(),
 ) -> DataFrame:
     """One XML export document per template: ``(root_oid, template_name, xml)``.
 
@@ -549,25 +574,26 @@ def template_documents(
         F.col("value_type"), F.col("units"), F.col("multiplier"), F.col("formula"), F.col("delta"),
         F.col("description"), F.col("status"), F.col("delay"), F.col("history"), F.col("trends"),
         F.struct(F.struct(F.col("application").alias("name")).alias("application")).alias("applications"),
-        F.struct(F.col("valuemap").alias("name")).alias("valuemap"),
+        F.struct(F.col("valuemap").alias("name")).alias("valuemap"), *connection_fields(options),
     ]
     trap_fields = [
         F.col("name"), F.col("item_type").alias("type"), F.lit("").alias("snmp_oid"), F.col("item_key").alias("key"),
         F.col("value_type"), F.lit("").alias("units"), F.lit(0).alias("multiplier"), F.lit("1").alias("formula"),
-        F.lit(0).alias("delta"), F.col("description"), F.lit(1).alias("status"), F.lit(0).alias("delay"),
-        F.lit(7).alias("history"), F.lit(365).alias("trends"),
+        F.lit(0).alias("delta"), F.col("description"), F.lit(options.item_status).alias("status"), F.lit(0).alias("delay"),
+        F.lit(options.history).alias("history"), F.lit(options.trends).alias("trends"),
         F.struct(F.struct(F.col("application").alias("name")).alias("application")).alias("applications"),
-        F.struct(F.lit("").alias("name")).alias("valuemap"),
+        F.struct(F.lit("").alias("name")).alias("valuemap"), *connection_fields(options, polled=False),
     ]
     all_items = items.select("root_oid", "oid", *item_fields).unionByName(trap_items.select("root_oid", "oid", *trap_fields))
     item_block = _plural(all_items.withColumn("_arcs", arcs(F.col("oid"))), [c for c in all_items.columns if c not in ("root_oid", "oid")], "items", "item", "items", ["_arcs"])
+    polling_type = F.lit(SNMP_ITEM_TYPES[options.snmp_version]).alias("type")
     proto = prototypes.select(
         "root_oid", "table_oid", F.col("oid"),
         F.struct(
-            F.col("name"), F.lit(4).alias("type"), F.col("snmp_oid"), F.col("item_key").alias("key"), F.col("value_type"),
+            F.col("name"), polling_type, F.col("snmp_oid"), F.col("item_key").alias("key"), F.col("value_type"),
             F.col("units"), F.col("multiplier"), F.col("formula"), F.col("delta"),
             F.struct(F.struct(F.col("application").alias("name")).alias("application")).alias("applications"),
-            F.struct(F.col("valuemap").alias("name")).alias("valuemap"),
+            F.struct(F.col("valuemap").alias("name")).alias("valuemap"), *connection_fields(options),
         ).alias("_p"),
     )
     proto_lists = proto.groupBy("root_oid", "table_oid").agg(
@@ -576,8 +602,8 @@ def template_documents(
     rule_rows = rules.join(proto_lists, ["root_oid", "table_oid"], "left").withColumn("_arcs", arcs(F.col("table_oid")))
     rule_block = _plural(
         rule_rows,
-        [F.col("rule_name").alias("name"), F.lit(4).alias("type"), F.col("expression").alias("snmp_oid"),
-         F.col("rule_key").alias("key"), F.col("delay"), F.col("lifetime"), F.col("item_prototypes")],
+        [F.col("rule_name").alias("name"), polling_type, F.col("expression").alias("snmp_oid"),
+         F.col("rule_key").alias("key"), F.col("delay"), F.col("lifetime"), *connection_fields(options), F.col("item_prototypes")],
         "discovery_rules", "discovery_rule", "discovery_rules", ["_arcs"],
     )
     maps = value_maps.groupBy("root_oid", "valuemap_name").agg(
@@ -615,3 +641,47 @@ def template_documents(
         F.lit("\n"),
     )
     return t.select("root_oid", "template_name", xml.alias("xml"))
+
+
+# What is read back of every exported object, in the form that from_xml takes.
+_OBJECT_XML = """name STRING, type INT, snmp_oid STRING, key STRING, port STRING, snmp_community STRING,
+  snmpv3_securityname STRING, snmpv3_contextname STRING, snmpv3_authpassphrase STRING, snmpv3_privpassphrase STRING,
+  snmpv3_securitylevel INT, snmpv3_authprotocol INT, snmpv3_privprotocol INT"""
+TEMPLATE_XML = f"""templates STRUCT<template: STRUCT<
+  items: STRUCT<item: ARRAY<STRUCT<{_OBJECT_XML}>>>,
+  discovery_rules: STRUCT<discovery_rule: ARRAY<STRUCT<{_OBJECT_XML},
+    item_prototypes: STRUCT<item_prototype: ARRAY<STRUCT<{_OBJECT_XML}>>>>>>,
+  macros: STRUCT<macro: ARRAY<STRUCT<macro STRING, value STRING>>>>>"""
+
+
+def exported_objects(documents: DataFrame, nodes: DataFrame, xml: str = "xml") -> DataFrame:
+    """The items, traps, rules and prototypes in template documents, read back from their XML.
+
+    Keeps the other columns of ``documents`` and adds ``kind``, ``oid`` (the
+    node's, for a rule its table's) and the fields of the XML elements.  A
+    document names a rule's columns only, so ``nodes`` gives their table.
+    """
+    template = F.from_xml(xml, TEMPLATE_XML)["templates"]["template"]
+    read = documents.withColumn("_t", template).drop(xml)
+    kept = read.drop("_t").columns
+    fields = [f.split()[0] for f in _OBJECT_XML.split(",")]
+    each = lambda rows, kind: rows.select(*kept, kind.alias("kind"), *[F.col(f"_o.{f}") for f in fields], "_column")
+    first_column = F.regexp_replace(F.get(F.col("_o.item_prototypes.item_prototype"), F.lit(0))["snmp_oid"], PROTOTYPE_INDEX, "")
+    no_column = F.lit(None).cast("string").alias("_column")
+    items = read.select(*kept, F.explode("_t.items.item").alias("_o"), no_column)
+    rules = read.select(*kept, F.explode("_t.discovery_rules.discovery_rule").alias("_o"))
+    prototypes = rules.select(*kept, F.explode("_o.item_prototypes.item_prototype").alias("_o"), no_column)
+    found = (
+        each(items, F.when(F.col("_o.type") == TRAP_ITEM_TYPE, F.lit("trap")).otherwise(F.lit("item")))
+        .unionByName(each(rules.withColumn("_column", first_column), F.lit("rule")))
+        .unionByName(each(prototypes, F.lit("prototype")))
+    )
+    parents = nodes.select("oid", "parent_oid")
+    tables = parents.alias("c").join(parents.alias("r"), F.col("c.parent_oid") == F.col("r.oid")).select(F.col("c.oid").alias("_column"), F.col("r.parent_oid").alias("_table"))
+    oid = (
+        F.when(F.col("kind") == "rule", F.col("_table"))
+        .when(F.col("kind") == "trap", F.replace(F.regexp_extract("key", r"^snmptrap\[\"\\s(.*)\\s\"\]$", 1), F.lit("\\.")  , F.lit(".")))
+        .when(F.col("kind") == "item", F.regexp_replace("snmp_oid", r"\.0$", ""))
+        .otherwise(F.regexp_replace("snmp_oid", PROTOTYPE_INDEX, ""))
+    )
+    return found.join(tables, "_column", "left").select(*kept, "kind", oid.alias("oid"), *fields)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilo.functions.lines import line_changes
 from vigilo.functions.sequence import time_bucket, with_neighbours
 from vigilo.operators.housekeeping import CLEANUP_FLAGS
 from vigilo.operators.samples import latest_value
@@ -66,6 +67,22 @@ def restore_scripts(tagged: DataFrame, text_samples: DataFrame) -> DataFrame:
     return docs.select("host", F.concat(F.lit("#!/bin/bash\n\n"), F.array_join(F.col("_p.piece"), "")).alias("script"))
 
 
+def config_file_changes(tagged: DataFrame, text_samples: DataFrame, *, bucket_seconds: int = 86400) -> DataFrame:
+    """Each new version of a tagged item's text, with how many lines it added and removed.
+
+    A sample is a new version if it is the item's first or its value differs
+    from the sample's before it (two nulls are equal).  As the value before
+    it is then the version before it, the lines are compared inside the row.
+    """
+    own = text_samples.join(tagged.select("itemid"), "itemid", "left_semi")
+    versions = with_neighbours(own, "itemid", ["clock", "ns"], ["value"], time_bucket("clock", bucket_seconds), following=False)
+    changed = versions.where(F.col("_prev").isNull() | ~F.col("value").eqNullSafe(F.col("_prev.value")))
+    counted = changed.select("itemid", "clock", "ns", line_changes(F.col("_prev.value"), F.col("value")).alias("_lines"))
+    return counted.join(tagged.select("itemid", "host", "item_name"), "itemid").select(
+        "itemid", "host", "item_name", "clock", "ns", F.col("_lines.added").alias("lines_added"), F.col("_lines.removed").alias("lines_removed")
+    )
+
+
 def select_problems(problems: DataFrame, time_till: int, limit: int, triggers: DataFrame | None = None) -> DataFrame:
     """The ``limit`` oldest (smallest eventid) open trigger problems per trigger up to ``time_till``.
 

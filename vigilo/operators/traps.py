@@ -3,6 +3,7 @@
 Every operator here is row-local (projections over one trap) except the
 enumeration lookup of :func:`decode_varbinds` and the host/item joins of
 :func:`route_traps`, so they run unchanged on batch and streaming frames.
+The lookup groups, so streams decode batch by batch (``vigilo.streaming.batches``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from vigilo.functions.text import split_type_value
 HEADER_TAG = "ZBXTRAP"
 UNKNOWN_HOST = "unknown"
 FALLBACK_KEY = "snmptrap.fallback"
+TRAP_OID_BINDING = ".1.3.6.1.6.3.1.1.4.1.0"
 LAYOUTS = ("full", "varbind", "shell", "raw")
 
 
@@ -128,6 +130,19 @@ def decode_varbinds(traps: DataFrame, nodes: DataFrame) -> DataFrame:
     return out.select("trap_id", "position", "oid", "type", "type_name", decoded.alias("decoded"))
 
 
+def decode_records(records: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
+    """``records`` with the values in ``varbinds`` decoded: an array of ``(oid, type, decoded)``.
+
+    ``key`` names each record.  Bindings stay in order; a record without any
+    has an empty array.
+    """
+    decoded = decode_varbinds(records.select(F.col(key).alias("trap_id"), "varbinds"), nodes)
+    binding = F.struct("position", F.struct("oid", "type", "decoded").alias("binding"))
+    bound = decoded.groupBy(F.col("trap_id").alias(key)).agg(F.sort_array(F.collect_list(binding)).alias("_bound"))
+    empty = F.array().cast("array<struct<oid:string,type:int,decoded:string>>")
+    return records.drop("varbinds").join(bound, key, "left").withColumn("varbinds", F.coalesce("_bound.binding", empty)).drop("_bound")
+
+
 def format_traps(traps: DataFrame, layout: str, tz: str = "UTC", decoded: DataFrame | None = None) -> DataFrame:
     """``(trap_id, record)`` in one of the receiver layouts.
 
@@ -204,3 +219,38 @@ def route_traps(traps: DataFrame, hosts: DataFrame, items: DataFrame, tz: str =
         F.coalesce(F.col("fallbacks"), F.array().cast("array<bigint>"))
     )
     return joined.select("trap_id", "hostid", F.explode_outer(targets).alias("itemid"), "value")
+
+
+def trap_oid(varbinds: Column) -> Column:
+    """The notification's OID: the value of the first ``snmpTrapOID.0`` binding, null without one."""
+    named = F.filter(varbinds, lambda v: v["oid"] == TRAP_OID_BINDING)
+    return F.regexp_replace(F.try_element_at(named, F.lit(1))["value"], r"^OID: ", "")
+
+
+def uncaught_traps(traps: DataFrame, hosts: DataFrame, items: DataFrame, nodes: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Traps that no item but a fallback takes, counted by source and notification.
+
+    Returns ``(source_host, trap_oid, monitored, module, label, traps,
+    first_received, last_received)``.  Routing as in :func:`route_traps`: the
+    trap item patterns of all monitored hosts with one address form one
+    lookup row, so each trap is judged after a single join.  The catalogue
+    names the notifications after they are counted.
+    """
+    monitored = hosts.where((F.col("status") == 0) & F.col("ip").isNotNull()).select(F.col("ip").alias("source_host"), "hostid")
+    patterns = monitored.join(trap_item_patterns(items), "hostid", "left").groupBy("source_host").agg(
+        F.flatten(F.collect_list("patterns")).alias("patterns"), F.lit(True).alias("monitored")
+    )
+    text = F.regexp_replace(full_record(traps, tz), r"^[^\n]*\n", "")
+    sent = traps.select("trap_id", "received_at", source_host(F.col("pdu")).alias("source_host"), trap_oid(F.col("varbinds")).alias("trap_oid"), text.alias("_text"))
+    caught = F.exists(F.coalesce("patterns", F.array()), lambda p: F.regexp_like(F.col("_text"), p["pattern"]))
+    missed = sent.join(patterns, "source_host", "left").where(~caught)
+    counted = missed.select("trap_id", "source_host", "trap_oid", "monitored", "received_at").dropDuplicates(["trap_id"]).groupBy("source_host", "trap_oid").agg(
+        F.coalesce(F.max("monitored"), F.lit(False)).alias("monitored"),
+        F.count(F.lit(1)).alias("traps"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    names = nodes.select(F.col("oid").alias("trap_oid"), "module", "label").dropDuplicates(["trap_oid"])
+    return counted.join(names, "trap_oid", "left").select(
+        "source_host", "trap_oid", "monitored", "module", "label", "traps", "first_received", "last_received"
+    )

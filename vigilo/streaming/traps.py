@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilo.operators import traps as tp
+from vigilo.sources.spool import spool_records
+from vigilo.streaming.batches import append_batches, read_batches
 
 
 def trap_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -72,3 +74,24 @@ def route_traps_stream(traps: DataFrame, hosts: DataFrame, items: DataFrame, sin
 def read_routed_traps(spark: SparkSession, sink: str) -> DataFrame:
     """Routed traps, one row for each trap, host and item."""
     return spark.read.parquet(sink).dropDuplicates(["trap_id", "hostid", "itemid"])
+
+
+SPOOL_SCHEMA = "header_time string, host string, varbinds array<struct<oid:string,type:int,decoded:string>>"
+
+
+def ingest_spool(files: DataFrame, nodes: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append every record of arriving spool files, repeats included, with its bindings decoded.
+
+    ``files`` comes from :func:`vigilo.sources.spool.stream_spool_files`; ``nodes`` is the
+    catalogue as :func:`vigilo.operators.mib.prepare_nodes` gives it.
+    """
+
+    def decode(batch: DataFrame) -> DataFrame:
+        return tp.decode_records(spool_records(batch), nodes, "record_id").select("header_time", "host", "varbinds")
+
+    append_batches(files, decode, sink, checkpoint)
+
+
+def read_ingested_spool(spark: SparkSession, sink: str) -> DataFrame:
+    """The records that :func:`ingest_spool` appended."""
+    return read_batches(spark, sink, SPOOL_SCHEMA)
