@@ -9,8 +9,9 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+import sentencepiece
 from helpers import database
-from vigilo.llm import bpe, jobs
+from vigilo.llm import bpe, jobs, pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -155,3 +156,12 @@ def test_quality_holds_on_documents_not_learned_from(spark, root):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows.values())
     held = [rows[k.doc_id].predicted == k.quality for k in table(spark, root, "labels") if k.doc_id in rows and rows[k.doc_id].held_out and k.quality is not None]
     assert np.mean(held) >= 0.9
+
+
+def test_piece_ids_match_the_library(spark, root):
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
+    expected = []
+    for d in table(spark, root, "documents"):
+        ids = library.encode(d.text or "")
+        expected.append((d.doc_id, len(ids), sha(",".join(map(str, ids)).encode()), sha(library.decode(ids).encode())))
+    check(jobs.encoded_pieces(spark, root).collect(), expected)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import bpe, language_model, mixing, neighbours, ngram_join, quality, substrings, warc
+from vigilo.llm import bpe, divergence, language_model, mixing, neighbours, ngram_join, pieces, quality, substrings, warc
 from vigilo.sources.store import shared_root
 from vigilo.sources.tables import read_table
 
@@ -82,3 +82,17 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest other vectors of every 50th embedding."""
     return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    encoded = pieces.encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return pieces.decode_pieces(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words are from those of the other sources in its language."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
