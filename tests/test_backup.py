@@ -52,7 +52,7 @@ def test_failed_step_is_reported_and_skipped(spark):
         raise RuntimeError("made-up failure for the test")
 
     steps = [
-        nightly.Step(1, "broken", "mon_events", broken),
+        nightly.Step(1, "broken", "mon_events", broken, flows_on=True),
         nightly.Step(2, "keep_half", "mon_events", lambda df: df.where("eventid % 2 = 0")),
     ]
     rows = nightly.run_steps(store, tables, steps).collect()

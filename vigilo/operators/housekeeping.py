@@ -70,27 +70,18 @@ def drop_orphan_events(
     columns that separate databases read together (such as ``server`` and
     ``db``); parents are then looked up within the same database only.
 
-    Plan: events are split by pair (a pushed filter); each checked slice
-    gets one anti (or semi) join on its parent ids; the unchecked slice
-    needs no join at all.  The flapping-trigger skew only affects the join
-    key distribution, which a broadcast or AQE's skew split absorbs.
+    Plan: each event is labelled with the kind of parent it needs, and one
+    join finds all parents, so events are read once.  As every parent is
+    there once, a flapping trigger's rows can be split over many tasks.
     """
-    keys = ["objectid", *scope]
-    item_ids = items.select(F.col("itemid").alias("objectid"), *scope)
-    trigger_ids = triggers.select(F.col("triggerid").alias("objectid"), *scope)
-    is_item = _pair_condition(item_pairs)
-    is_trigger = _pair_condition(trigger_pairs)
-    item_events = events.where(is_item)
-    trigger_events = events.where(is_trigger & ~is_item)
-    if removed:
-        return item_events.join(item_ids, keys, "left_anti").unionByName(
-            trigger_events.join(trigger_ids, keys, "left_anti")
-        ).select(*events.columns)
-    unchecked = events.where(~is_item & ~is_trigger)
-    return (
-        unchecked.unionByName(item_events.join(item_ids, keys, "left_semi").select(*events.columns))
-        .unionByName(trigger_events.join(trigger_ids, keys, "left_semi").select(*events.columns))
+    keys = ["_kind", "objectid", *scope]
+    parents = items.select(F.lit("item").alias("_kind"), F.col("itemid").alias("objectid"), *scope).unionByName(
+        triggers.select(F.lit("trigger").alias("_kind"), F.col("triggerid").alias("objectid"), *scope)
     )
+    kind = F.when(_pair_condition(item_pairs), "item").when(_pair_condition(trigger_pairs), "trigger")
+    found = events.withColumn("_kind", kind).join(parents.distinct().withColumn("_found", F.lit(True)), keys, "left")
+    orphan = F.col("_kind").isNotNull() & F.col("_found").isNull()
+    return found.where(orphan if removed else ~orphan).select(*events.columns)
 
 
 def drop_orphan_samples(samples: DataFrame, items: DataFrame, *, removed: bool = False, scope: Sequence[str] = ()) -> DataFrame:

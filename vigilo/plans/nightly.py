@@ -43,12 +43,17 @@ REPORT_SCHEMA = "step int, name string, table_name string, rows_before long, row
 
 @dataclass(frozen=True)
 class Step:
-    """One cleanup step: a frame-to-frame function applied to one table."""
+    """One cleanup step: a frame-to-frame function applied to one table.
+
+    With ``flows_on``, what is left goes straight into the next step, which
+    cleans the same table, and only that one writes.
+    """
 
     number: int
     name: str
     table: str
     apply: Callable[[DataFrame], DataFrame]
+    flows_on: bool = False
 
 
 class TableSet:
@@ -65,26 +70,45 @@ class TableSet:
         return {name: self.df(name) for name in self.paths}
 
 
+def _passes(steps: list[Step]) -> list[list[Step]]:
+    """Steps that are done in one pass over their table."""
+    passes: list[list[Step]] = [[]]
+    for step in steps:
+        passes[-1].append(step)
+        if not step.flows_on:
+            passes.append([])
+    return [p for p in passes if p]
+
+
+def _run_pass(store: RunStore, tables: TableSet, steps: list[Step]) -> list[tuple]:
+    """Report rows of steps done in one pass; a pass that fails is done again step by step."""
+    name, before = steps[0].table, None
+    try:
+        rows = tables.df(name)
+        before = rows.count()
+        left = []
+        for step in steps:
+            left.append(Observation(f"step_{step.number}"))
+            rows = step.apply(rows).observe(left[-1], F.count(F.lit(1)).alias("n"))
+        path = store.write(rows, store.path("steps", f"{step.number:02d}-{step.name}-{len(steps)}", f"{name}.parquet"))
+        counts = [before, *[int(seen.get["n"]) for seen in left]]
+        tables.paths[name] = path
+        return [(s.number, s.name, name, entering, entering - leaving) for s, entering, leaving in zip(steps, counts, counts[1:])]
+    except Exception:
+        if len(steps) > 1:
+            log.warning("steps %d to %d failed together and are done one by one", steps[0].number, steps[-1].number)
+            return [row for step in steps for row in _run_pass(store, tables, [step])]
+        log.exception("step %d %s failed; %s is left as it was", steps[0].number, steps[0].name, name)
+        return [(steps[0].number, steps[0].name, name, before, None)]
+
+
 def run_steps(store: RunStore, tables: TableSet, steps: list[Step]) -> DataFrame:
     """Run the steps in order; return the step report.
 
-    Each step's output is committed under ``steps/`` and becomes the
-    table's current version; a failing step is logged and skipped.
+    Each pass is committed under ``steps/`` and becomes the table's current
+    version; a failing step is logged and skipped.
     """
-    report = []
-    for step in steps:
-        before = removed = None
-        try:
-            source = tables.df(step.table)
-            before = source.count()
-            obs = Observation(f"step_{step.number}")
-            out = step.apply(source).observe(obs, F.count(F.lit(1)).alias("n"))
-            path = store.write(out, store.path("steps", f"{step.number:02d}-{step.name}", f"{step.table}.parquet"))
-            removed = before - int(obs.get["n"])
-            tables.paths[step.table] = path
-        except Exception:
-            log.exception("step %d %s failed; %s is left as it was", step.number, step.name, step.table)
-        report.append((step.number, step.name, step.table, before, removed))
+    report = [row for steps_of_pass in _passes(steps) for row in _run_pass(store, tables, steps_of_pass)]
     return store.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -95,7 +119,7 @@ def housekeeping_steps(tables: TableSet) -> list[Step]:
     return [
         Step(1, "drop_orphan_events", EVENTS, lambda df: hk.drop_orphan_events(df, items, triggers)),
         Step(2, "drop_orphan_samples_uint", HISTORY_UINT, lambda df: hk.drop_orphan_samples(df, items)),
-        Step(3, "drop_orphan_samples_text", HISTORY_TEXT, lambda df: hk.drop_orphan_samples(df, items)),
+        Step(3, "drop_orphan_samples_text", HISTORY_TEXT, lambda df: hk.drop_orphan_samples(df, items), flows_on=True),
         Step(4, "purge_unkept_text_samples", HISTORY_TEXT, lambda df: hk.purge_unkept_samples(df, items, VALUE_TYPE_TEXT)),
         Step(5, "discard_unchanged_text", HISTORY_TEXT, lambda df: hk.discard_unchanged(df, eligible)),
     ]
@@ -107,7 +131,7 @@ def classic_steps(tables: TableSet) -> list[Step]:
     eligible = hk.select_items(items, hosts, VALUE_TYPE_TEXT)
     return [
         Step(1, "orphan_item_events", EVENTS,
-             lambda df: hk.drop_orphan_events(df, items, triggers, item_pairs=((3, 4),), trigger_pairs=())),
+             lambda df: hk.drop_orphan_events(df, items, triggers, item_pairs=((3, 4),), trigger_pairs=()), flows_on=True),
         Step(2, "orphan_trigger_events", EVENTS,
              lambda df: hk.drop_orphan_events(df, items, triggers, item_pairs=(), trigger_pairs=((0, 0),))),
         Step(3, "discard_unchanged_text_compat", HISTORY_TEXT, lambda df: hk.discard_unchanged(df, eligible, compat=True)),
