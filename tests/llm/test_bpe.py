@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from vigilo.llm import bpe
 
 
@@ -13,7 +14,8 @@ def test_matches_whole_text_encoding(spark):
     texts = [None, "", " ", "  a", "it's  \n\n x", "x" * 3000, "we'll <|endoftext|> 12 3"]
     texts += ["".join(rng.choices(odd, k=rng.randrange(80))) for _ in range(400)]
     texts += texts[-3:]
-    docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
+    names = "doc_id long, text string, ids string, _text string, _block long, c0 long"
+    docs = spark.createDataFrame([(i, t, "k", "t", i, i) for i, t in enumerate(texts)], names).repartition(3)
     rows = bpe.decode_documents(bpe.encode_documents(docs, block_bytes=500)).collect()
     encode = bpe.encoder(bpe.load_ranks(bpe.rank_path())).encode_ordinary
     assert len(rows) == len(texts)
@@ -21,3 +23,18 @@ def test_matches_whole_text_encoding(spark):
         assert r.ids == encode(texts[r.doc_id] or "")
         assert bytes(r.decoded) == (texts[r.doc_id] or "").encode()
     assert bpe.encode_documents(docs.limit(0)).count() == 0
+
+
+def test_shuffled_words_follow_the_text():
+    # Made-up blocks: twice as many of them have twice the rows of words.
+    class Ranks:
+        value = bpe.load_ranks(bpe.rank_path())
+
+    rng = random.Random(4)
+    block = lambda: bpe._pack(pa.table({"text": [" ".join("".join(rng.choices("qxzjkv", k=7)) for _ in range(300))]}))
+
+    def rows(n: int) -> int:
+        blocks = pa.RecordBatch.from_pydict({"_block": list(range(n)), "_docs": [block() for _ in range(n)]})
+        return sum(len(b) for b in bpe._word_rows(Ranks)(iter([blocks])))
+
+    assert rows(40) < 2.1 * rows(20)

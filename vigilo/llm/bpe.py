@@ -1,10 +1,11 @@
 """Byte-level BPE encoding that encodes every distinct word of the corpus once.
 
 Documents are packed into blocks of bounded size.  Each block lists its distinct
-pre-tokens and deals them out by hash, so that equal words of all blocks meet and
-each distinct word is encoded once.  Its ids are joined back to the blocks that
-hold it, where they are put together by position.  Positions stay with their
-block: only distinct words and their ids are shuffled.  Decoding looks ids up in
+pre-tokens.  Those that are tokens themselves need no encoding; the others are
+shuffled by word, so that equal words of all blocks meet and each distinct one is
+encoded once.  Its ids are joined back to the blocks that hold it, where they are
+put together by position.  Positions stay with their block: what is shuffled are
+rows of rare words and their ids, whose number follows the text.  Decoding looks ids up in
 the table of token bytes, whose size is that of the vocabulary file.
 """
 
@@ -13,7 +14,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 # How texts are cut before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 # White space here is the Unicode property, also where the regex library would take a few control characters too.
 _SPLIT = regex.compile(
@@ -101,7 +101,7 @@ def _block_rows(block_bytes: int):
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 waiting.append(part)
-                size += pc.sum(pc.binary_length(part.column("_text"))).as_py() or 0
+                size += pc.sum(pc.binary_length(part.column(part.num_columns - 1))).as_py() or 0
                 if size >= block_bytes:
                     yield block()
                     waiting, size = [], 0
@@ -111,63 +111,74 @@ def _block_rows(block_bytes: int):
     return run
 
 
-def _dealt_words(words: Iterable[str], deals: int) -> dict[int, list[str]]:
-    """Distinct words in order, by the deal their hash puts them in."""
-    dealt: dict[int, list[str]] = {}
-    for word in sorted(words):
-        dealt.setdefault(zlib.crc32(word.encode()) % deals, []).append(word)
-    return dealt
+def _numbered(texts: Iterable[str | None]) -> tuple[dict[str, int], list[np.ndarray]]:
+    """Distinct words by first place, and each text as the numbers of its words."""
+    number: dict[str, int] = defaultdict()
+    number.default_factory = number.__len__
+    return number, [np.fromiter(map(number.__getitem__, _SPLIT.findall(t or "")), np.int32) for t in texts]
 
 
-def _word_rows(deals: int):
+def _word_rows(ranks):
+    """The distinct words of each block that are no token themselves."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _parse(ranks.value)
         for batch in batches:
             for name, data in zip(batch.column("_block"), batch.column("_docs")):
-                seen: set[str] = set()
-                for text in _unpack(data.as_py()).column("_text").to_pylist():
-                    seen.update(_SPLIT.findall(text or ""))
-                dealt = _dealt_words(seen, deals)
-                lists = [_pack(pa.table({"word": words})) for words in dealt.values()]
-                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(dealt), pa.int64()), pa.array(list(dealt), pa.int32()), pa.array(lists, pa.binary())], names=["_block", "_deal", "_words"])
+                number: dict[str, int] = defaultdict()
+                number.default_factory = number.__len__
+                for texts in _unpack(data.as_py()).columns[-1].chunks:
+                    for text in texts:
+                        for word in _SPLIT.findall(text.as_py() or ""):
+                            number[word]
+                rare = [(n, word) for word, n in number.items() if word.encode() not in tokens]
+                for first in range(0, len(rare), 1 << 14):
+                    at, words = zip(*rare[first : first + (1 << 14)])
+                    yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array(words)], names=["_block", "_at", "_word"])
 
     return run
 
 
 def _encode_words(ranks):
-    """Encode each word of a deal once, for all blocks that hold it."""
-
-    def run(lists: pa.Table) -> pa.Table:
-        encode, known, out = encoder(ranks.value).encode_ordinary, {}, []
-        for data in lists.column("_words"):
-            words = _unpack(data.as_py()).column("word").to_pylist()
-            for word in words:
-                if word not in known:
-                    known[word] = encode(word)
-            out.append(_pack(pa.table({"ids": pa.array([known[w] for w in words], pa.list_(pa.int32()))})))
-        return pa.table({"_block": lists.column("_block"), "_deal": lists.column("_deal"), "_ids": pa.array(out, pa.binary())})
+    """Encode words that come in order, each distinct one once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, last, ids = encoder(ranks.value).encode_ordinary, None, []
+        for batch in batches:
+            out = []
+            for word in batch.column("_word").to_pylist():
+                if word != last:
+                    last, ids = word, encode(word)
+                out.append(ids)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.list_(pa.int32()))], names=["_block", "_at", "_ids"])
 
     return run
 
 
-def _assemble(deals: int, schema: pa.Schema):
-    def run(blocks: pa.Table, lists: pa.Table) -> pa.Table:
-        coded = dict(zip(lists.column("_deal").to_pylist(), lists.column("_ids")))
+def _word_ids(number: dict[str, int], tokens: dict[bytes, int], coded: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a block's words, one word after another, and where each word's start."""
+    single = np.fromiter((tokens.get(word.encode(), -1) for word in number), np.int64, len(number))
+    at, lists = coded.column("_at").to_numpy(), coded.column("_ids").combine_chunks()
+    size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    length = (single >= 0).astype(np.int64)
+    length[at] = size
+    starts = np.r_[0, np.cumsum(length)]
+    values = np.zeros(starts[-1], np.int32)
+    values[starts[:-1][single >= 0]] = single[single >= 0]
+    values[np.repeat(starts[at] - (np.cumsum(size) - size), size) + np.arange(size.sum())] = lists.flatten().to_numpy()
+    return values, starts
+
+
+def _assemble(ranks, schema: pa.Schema):
+    def run(blocks: pa.Table, coded: pa.Table) -> pa.Table:
         out = []
         for data in blocks.column("_docs"):
             docs = _unpack(data.as_py())
-            number: dict[str, int] = defaultdict()
-            number.default_factory = number.__len__
-            keys = [np.fromiter(map(number.__getitem__, _SPLIT.findall(t or "")), np.int32) for t in docs.column("_text").to_pylist()]
-            place, at, found = np.zeros(len(number), np.int64), 0, [pa.array([], pa.list_(pa.int32()))]
-            for deal, words in _dealt_words(number, deals).items():
-                place[np.fromiter(map(number.__getitem__, words), np.int64)] = np.arange(at, at + len(words))
-                at += len(words)
-                found.append(_unpack(coded[deal].as_py()).column("ids").combine_chunks())
-            ids = pa.concat_arrays(found)
-            values, starts = ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
+            number, keys = _numbered(text.as_py() for text in docs.column(docs.num_columns - 1))
+            values, starts = _word_ids(number, _parse(ranks.value), coded)
             done = 0
             for part in docs.to_batches(max_chunksize=256):
-                rows = [pick(values, starts, place[k])[0] for k in keys[done : done + len(part)]]
+                rows = [pick(values, starts, k)[0] for k in keys[done : done + len(part)]]
                 done += len(part)
                 ends = pa.array(np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32))
                 columns = [*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows), pa.int32()))]
@@ -182,7 +193,8 @@ def encode_documents(docs: DataFrame, text_col: str = "text", *, ranks: str | No
 
     ``ranks`` is the path of a rank file; see ``rank_path``.  Special tokens are
     ordinary text.  A null or empty text has no ids.  A column ``ids`` is
-    replaced; every row comes back, repeated ones too.
+    replaced; every row comes back, repeated ones and those with other columns of
+    any name too.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -190,13 +202,14 @@ def encode_documents(docs: DataFrame, text_col: str = "text", *, ranks: str | No
     shared = spark.sparkContext.broadcast(load_ranks(ranks or rank_path()))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = 1 + size // block_bytes
-    deals = 4 * parts
     rest = docs.drop(text_col, "ids")
     schema = T.StructType([*rest.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    blocks = docs.select(*rest.columns, F.col(text_col).alias("_text")).mapInArrow(_block_rows(block_bytes), "_block long, _docs binary").repartition(parts, "_block")
-    words = blocks.mapInArrow(_word_rows(deals), "_block long, _deal int, _words binary")
-    coded = words.groupBy("_deal").applyInArrow(_encode_words(shared), "_block long, _deal int, _ids binary").repartition(parts, "_block")
-    return blocks.groupBy("_block").cogroup(coded.groupBy("_block")).applyInArrow(_assemble(deals, to_arrow_schema(schema)), schema)
+    packed = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest.columns)], F.col(text_col).alias("text"))
+    blocks = packed.mapInArrow(_block_rows(block_bytes), "_block long, _docs binary").repartition(parts, "_block")
+    words = blocks.mapInArrow(_word_rows(shared), "_block long, _at int, _word string")
+    coded = words.repartition(parts, "_word").sortWithinPartitions("_word").mapInArrow(_encode_words(shared), "_block long, _at int, _ids array<int>")
+    coded = coded.repartition(parts, "_block")
+    return blocks.groupBy("_block").cogroup(coded.groupBy("_block")).applyInArrow(_assemble(shared, to_arrow_schema(schema)), schema)
 
 
 def _decode(ranks, schema: pa.Schema, at: int):

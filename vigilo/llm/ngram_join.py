@@ -159,10 +159,11 @@ def _set_rows(ngram: int, id_type: pa.DataType):
 def _reachable(a: str, b: str, percent: int) -> Column:
     """Whether two rows that share the n-gram of these entries can still reach the bound.
 
-    At most as many n-grams are shared before it, and after it, as the shorter side has there.
+    Every pair meets at the first n-gram that it shares.  Nothing shared lies before
+    that one, and after it at most as much as the shorter side has there.
     """
     n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.pos"), F.col(f"{b}.pos")
-    return (F.least(i, j) + F.least(n - i, m - j)) * (100 + percent) >= (n + m) * percent
+    return F.least(n - i, m - j) * (100 + percent) >= (n + m) * percent
 
 
 def _side(df: DataFrame, name: str) -> DataFrame:
@@ -197,7 +198,7 @@ def _multiply(percent: int, id_type: pa.DataType):
             for first in range(0, len(left), 16):
                 part = slice(first, first + 16)
                 total = n[part, None] + m
-                reach = (np.minimum(i[part, None], j) + np.minimum(n[part, None] - i[part, None], m - j)) * (100 + percent) >= total * percent
+                reach = np.minimum(n[part, None] - i[part, None], m - j) * (100 + percent) >= total * percent
                 a, b = np.nonzero(reach & (groups[: len(left)][part, None] != groups[len(left) :]))
                 apart = np.bitwise_count(x[part][a] ^ y[b]).sum(1, dtype=np.int64)
                 near = apart * (100 + percent) <= total[a, b] * (100 - percent)
@@ -289,16 +290,19 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rest = named(named(possible, "a"), "b").where("a_group <> b_group").select("a", "b")
 
     large = materialize(named(large, "id"), "grouped-entries")
-    main = large.groupBy("gram", "id_group").count().groupBy("gram").agg(F.max(F.struct("count", "id_group")).alias("m"), F.count("*").alias("groups"))
-    main = materialize(main.where("groups > 1").select("gram", F.col("m.id_group").alias("main")), "main-groups")
+    main = large.groupBy("gram", "id_group").count().groupBy("gram").agg(F.max(F.struct("count", "id_group")).alias("m"), F.count("*").alias("groups"), F.sum("count").alias("rows"))
+    lefts = F.ceil((F.col("rows") - F.col("m.count")) / BLOCK_ROWS).cast("int")
+    main = materialize(main.where("groups > 1").select("gram", F.col("m.id_group").alias("main"), lefts.alias("lefts")), "main-groups")
     bits = rows.select("id", _folded(F.col("parity"), F.lit(PARITY_BITS // 64)).alias("parity"))
     pieces = F.ceil(F.col("block") / BLOCK_ROWS).cast("int")
-    names = ["gram", "piece", "id", "id_group", "n", "pos", "parity"]
-    other = large.join(main, "gram").where("id_group <> main").join(bits, "id").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    every = large.join(main, "gram", "left_semi").join(bits, "id").withColumn("piece", F.pmod(F.xxhash64("id"), pieces).cast("int"))
+    part = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    names = ["gram", "left", "piece", "id", "id_group", "n", "pos", "parity"]
+    other = large.join(main, "gram").where("id_group <> main").join(bits, "id").withColumn("left", part(F.col("lefts"))).withColumn("piece", each(pieces))
+    every = large.join(main, "gram").join(bits, "id").withColumn("left", each(F.col("lefts"))).withColumn("piece", part(pieces))
     pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
     other, every = (df.select(*[F.col(c).alias(c) for c in names]) for df in (other, every))
-    across = other.groupBy("gram", "piece").cogroup(every.groupBy("gram", "piece")).applyInArrow(_multiply(percent, arrow_id), pair)
+    across = other.groupBy("gram", "left", "piece").cogroup(every.groupBy("gram", "left", "piece")).applyInArrow(_multiply(percent, arrow_id), pair)
     across = _possible(across, rows, percent)
     rest = materialize(rest.unionByName(across).distinct().join(few, ["a", "b"], "left_anti"), "pairs-across-groups")
     links = materialize(links.unionByName(_alike(rest, sets, percent)), "ngram-links")
