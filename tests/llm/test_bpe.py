@@ -26,15 +26,16 @@ def test_matches_whole_text_encoding(spark):
 
 
 def test_shuffled_words_follow_the_text():
-    # Made-up blocks: twice as many of them have twice the rows of words.
+    # Made-up blocks: with as many deals as one likes, a block has no more lists than rare words.
     class Ranks:
         value = bpe.load_ranks(bpe.rank_path())
 
     rng = random.Random(4)
     block = lambda: bpe._pack(pa.table({"text": [" ".join("".join(rng.choices("qxzjkv", k=7)) for _ in range(300))]}))
 
-    def rows(n: int) -> int:
-        blocks = pa.RecordBatch.from_pydict({"_block": list(range(n)), "_docs": [block() for _ in range(n)]})
-        return sum(len(b) for b in bpe._word_rows(Ranks)(iter([blocks])))
+    def rows(blocks: int, deals: int) -> int:
+        batch = pa.RecordBatch.from_pydict({"_block": list(range(blocks)), "_docs": [block() for _ in range(blocks)]})
+        return sum(len(b) for b in bpe._word_rows(Ranks, deals)(iter([batch])))
 
-    assert rows(40) < 2.1 * rows(20)
+    assert rows(20, 8) == 20 * 8
+    assert rows(20, 10**6) <= 20 * 300 and rows(40, 10**6) <= 40 * 300

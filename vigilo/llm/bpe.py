@@ -5,7 +5,7 @@ pre-tokens.  Those that are tokens themselves need no encoding; the others are
 shuffled by word, so that equal words of all blocks meet and each distinct one is
 encoded once.  Its ids are joined back to the blocks that hold it, where they are
 put together by position.  Positions stay with their block: what is shuffled are
-rows of rare words and their ids, whose number follows the text.  Decoding looks ids up in
+lists of rare words and their ids, whose size follows the text.  Decoding looks ids up in
 the table of token bytes, whose size is that of the vocabulary file.
 """
 
@@ -14,15 +14,18 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +34,8 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 BLOCK_BYTES = 8 << 20
+# Words are dealt out in parts that each hold about as many as so many blocks do.
+BLOCKS_PER_DEAL = 2
 
 # White space here is the Unicode property, also where the regex library would take a few control characters too.
 _SPLIT = regex.compile(
@@ -118,64 +123,87 @@ def _numbered(texts: Iterable[str | None]) -> tuple[dict[str, int], list[np.ndar
     return number, [np.fromiter(map(number.__getitem__, _SPLIT.findall(t or "")), np.int32) for t in texts]
 
 
-def _word_rows(ranks):
-    """The distinct words of each block that are no token themselves."""
+def _deals(number: dict[str, int], tokens: dict[bytes, int], deals: int) -> dict[int, tuple[list[int], list[bytes]]]:
+    """Numbers and bytes of the words that are no token themselves, in order, by the deal their hash puts them in."""
+    dealt: dict[int, tuple[list[int], list[bytes]]] = {}
+    for word, n in number.items():
+        data = word.encode()
+        if data not in tokens:
+            at, words = dealt.setdefault(zlib.crc32(data) % deals, ([], []))
+            at.append(n)
+            words.append(data)
+    return dealt
+
+
+def _word_rows(ranks, deals: int):
+    """The rare words of each block, one row for each deal that has any.
+
+    A block has no more rows than words, however many deals there are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _parse(ranks.value)
+        tokens, pack = _parse(ranks.value), zstandard.ZstdCompressor().compress
         for batch in batches:
             for name, data in zip(batch.column("_block"), batch.column("_docs")):
-                number: dict[str, int] = defaultdict()
-                number.default_factory = number.__len__
-                for texts in _unpack(data.as_py()).columns[-1].chunks:
-                    for text in texts:
-                        for word in _SPLIT.findall(text.as_py() or ""):
-                            number[word]
-                rare = [(n, word) for word, n in number.items() if word.encode() not in tokens]
-                for first in range(0, len(rare), 1 << 14):
-                    at, words = zip(*rare[first : first + (1 << 14)])
-                    yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array(words)], names=["_block", "_at", "_word"])
+                docs = _unpack(data.as_py())
+                number, _ = _numbered(text.as_py() for text in docs.column(docs.num_columns - 1))
+                dealt = _deals(number, tokens, deals)
+                # No UTF-8 text holds this byte.
+                lists = [pack(b"\xff".join(words)) for _, words in dealt.values()]
+                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(dealt), pa.int64()), pa.array(list(dealt), pa.int32()), pa.array(lists, pa.binary())], names=["_block", "_deal", "_words"])
 
     return run
 
 
 def _encode_words(ranks):
-    """Encode words that come in order, each distinct one once."""
+    """Encode the words of deals that come in order, each distinct word once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last, ids = encoder(ranks.value).encode_ordinary, None, []
+        encode, now, known = encoder(ranks.value).encode_ordinary, None, {}
+        pack, unpack = zstandard.ZstdCompressor().compress, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for word in batch.column("_word").to_pylist():
-                if word != last:
-                    last, ids = word, encode(word)
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.list_(pa.int32()))], names=["_block", "_at", "_ids"])
+            for deal, data in zip(batch.column("_deal").to_pylist(), batch.column("_words")):
+                if deal != now:
+                    now, known = deal, {}
+                words = unpack(data.as_py()).split(b"\xff")
+                for word in words:
+                    if word not in known:
+                        known[word] = encode(word.decode())
+                ids = [known[word] for word in words]
+                out.append(pack(np.array([*map(len, ids), *chain.from_iterable(ids)], "<i4").tobytes()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.binary())], names=["_block", "_deal", "_ids"])
 
     return run
 
 
-def _word_ids(number: dict[str, int], tokens: dict[bytes, int], coded: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _word_ids(number: dict[str, int], tokens: dict[bytes, int], deals: int, coded: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a block's words, one word after another, and where each word's start."""
     single = np.fromiter((tokens.get(word.encode(), -1) for word in number), np.int64, len(number))
-    at, lists = coded.column("_at").to_numpy(), coded.column("_ids").combine_chunks()
-    size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    at, size, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for deal, (places, _) in _deals(number, tokens, deals).items():
+        data = np.frombuffer(zstandard.ZstdDecompressor().decompress(coded[deal]), "<i4").astype(np.int64)
+        at.append(np.array(places))
+        size.append(data[: len(places)])
+        ids.append(data[len(places) :])
+    at, size, ids = map(np.concatenate, (at, size, ids))
     length = (single >= 0).astype(np.int64)
     length[at] = size
     starts = np.r_[0, np.cumsum(length)]
     values = np.zeros(starts[-1], np.int32)
     values[starts[:-1][single >= 0]] = single[single >= 0]
-    values[np.repeat(starts[at] - (np.cumsum(size) - size), size) + np.arange(size.sum())] = lists.flatten().to_numpy()
+    values[np.repeat(starts[at] - (np.cumsum(size) - size), size) + np.arange(size.sum())] = ids
     return values, starts
 
 
-def _assemble(ranks, schema: pa.Schema):
+def _assemble(ranks, deals: int, schema: pa.Schema):
     def run(blocks: pa.Table, coded: pa.Table) -> pa.Table:
+        ids = dict(zip(coded.column("_deal").to_pylist(), coded.column("_ids").to_pylist()))
         out = []
         for data in blocks.column("_docs"):
             docs = _unpack(data.as_py())
             number, keys = _numbered(text.as_py() for text in docs.column(docs.num_columns - 1))
-            values, starts = _word_ids(number, _parse(ranks.value), coded)
+            values, starts = _word_ids(number, _parse(ranks.value), deals, ids)
             done = 0
             for part in docs.to_batches(max_chunksize=256):
                 rows = [pick(values, starts, k)[0] for k in keys[done : done + len(part)]]
@@ -183,6 +211,8 @@ def _assemble(ranks, schema: pa.Schema):
                 ends = pa.array(np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32))
                 columns = [*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows), pa.int32()))]
                 out.append(pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema))
+        # The process goes on to other tasks, and what Arrow keeps for it would add up.
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(out, schema)
 
     return run
@@ -206,10 +236,11 @@ def encode_documents(docs: DataFrame, text_col: str = "text", *, ranks: str | No
     schema = T.StructType([*rest.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     packed = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest.columns)], F.col(text_col).alias("text"))
     blocks = packed.mapInArrow(_block_rows(block_bytes), "_block long, _docs binary").repartition(parts, "_block")
-    words = blocks.mapInArrow(_word_rows(shared), "_block long, _at int, _word string")
-    coded = words.repartition(parts, "_word").sortWithinPartitions("_word").mapInArrow(_encode_words(shared), "_block long, _at int, _ids array<int>")
+    deals = 1 + parts // BLOCKS_PER_DEAL
+    words = blocks.mapInArrow(_word_rows(shared, deals), "_block long, _deal int, _words binary")
+    coded = words.repartition(parts, "_deal").sortWithinPartitions("_deal").mapInArrow(_encode_words(shared), "_block long, _deal int, _ids binary")
     coded = coded.repartition(parts, "_block")
-    return blocks.groupBy("_block").cogroup(coded.groupBy("_block")).applyInArrow(_assemble(shared, to_arrow_schema(schema)), schema)
+    return blocks.groupBy("_block").cogroup(coded.groupBy("_block")).applyInArrow(_assemble(shared, deals, to_arrow_schema(schema)), schema)
 
 
 def _decode(ranks, schema: pa.Schema, at: int):
