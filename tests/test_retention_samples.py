@@ -23,6 +23,7 @@ CASES = [
     (samples.counter_rate, samples.COUNTER_RATE_SQL),
     (samples.counter_rate_scaled, samples.COUNTER_RATE_SCALED_SQL),
     (samples.scale_values, samples.SCALED_VALUES_SQL),
+    (samples.traffic_report_monthly, samples.TRAFFIC_REPORT_SQL),
     (samples.hourly_trends_uint, samples.HOURLY_TRENDS_SQL),
     (samples.scan_samples_window, samples.SAMPLES_WINDOW_SQL),
     (samples.latest_value_text, samples.LATEST_TEXT_SQL),
@@ -84,3 +85,11 @@ def test_latest_value_prefers_greatest_value_on_ties(spark):
     assert spark_rows(sm.latest_value(df)) == spark_rows(
         spark.createDataFrame([(1, 5, 0, "b"), (2, 1, 0, None)], "itemid long, clock long, ns int, value string")
     )
+
+
+@pytest.mark.parametrize("percent", [1, 50, 95, 100])
+def test_percentiles_of_small_skewed_and_equal_groups(spark, percent):
+    groups = {1: [3.5], 2: [7.0] * 500, 3: [float(i * i % 997) - 400 for i in range(5000)], 4: [float(i) for i in range(20)], 5: [None]}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k int, v double").repartition(4)
+    want = {(k, len(vs), sorted(vs)[-(-len(vs) * percent // 100) - 1], max(vs)) for k, vs in groups.items() if k != 5}
+    assert {tuple(r) for r in sm.group_percentile(df, ["k"], "v", percent).collect()} == want

@@ -29,6 +29,7 @@ CASES = [
     (jobs.close_problems, jobs.ACKNOWLEDGEMENTS_SQL),
     (jobs.service_sla, jobs.SERVICE_SLA_SQL),
     (jobs.config_file_changes, jobs.CONFIG_FILE_CHANGES_SQL),
+    (jobs.repair_problems, jobs.REPAIRED_PROBLEMS_SQL),
 ]
 
 
@@ -171,3 +172,29 @@ def test_restoring_a_snapshot_twice_changes_nothing_more(spark):
     # A table of another run is not touched; the restored one lies beside it.
     assert spark.read.parquet(paths["mon_events"]).count() == 2 and live.df("mon_events").count() == 0
     assert live.paths["mon_history_text"] == paths["mon_history_text"]
+
+
+@pytest.mark.parametrize("bucket_events", [1, 7, 10**6])
+def test_repairing_problems_twice_only_keeps(spark, bucket_events):
+    root = database("sf0.01")
+    problems, events = (read_table(spark, root, name) for name in ("mon_problems", "mon_events"))
+    repair = lambda known: st.repair_problems(known, st.problem_repairs(known, events, bucket_events=bucket_events))
+    # One recovery is forgotten, and one open problem is lost.
+    ended = st.problem_recoveries(events).where("r_eventid IS NOT NULL").join(problems, "eventid", "left_semi").agg(F.min("eventid")).first()[0]
+    lost = st.problem_recoveries(events).where("r_eventid IS NULL").agg(F.min("eventid")).first()[0]
+    broken = problems.where(F.col("eventid") != lost).withColumn("r_clock", F.when(F.col("eventid") != ended, F.col("r_clock")))
+    once = repair(broken)
+    done = {r.eventid: r.action for r in once.where("action != 'kept'").collect()}
+    assert (done[ended], done[lost]) == ("closed", "added")
+    assert {r.action for r in repair(once.drop("action")).select("action").distinct().collect()} == {"kept"}
+    # What is added again has the event's name and severity.
+    left_out = ("action", "name", "severity", "acknowledged")
+    assert spark_rows(once.drop(*left_out)) == spark_rows(repair(problems).drop(*left_out))
+
+
+def test_recoveries_follow_event_ids_not_clocks(spark):
+    rows = [(1, 0, 0, 5, 100, 1), (2, 0, 0, 5, 90, 1), (3, 0, 0, 6, 95, 0), (4, 3, 0, 5, 95, 0), (5, 0, 0, 5, 80, 0), (6, 0, 0, 5, 99, 0), (7, 0, 0, 5, 99, 1), (8, 1, 0, 5, 99, 1)]
+    events = spark.createDataFrame([(*r, 0) for r in rows], "eventid long, source int, object int, objectid long, clock long, value int, ns int")
+    for span in (1, 2, 100):
+        found = {r.eventid: (r.r_eventid, r.r_clock) for r in st.problem_recoveries(events, bucket_events=span).collect()}
+        assert found == {1: (5, 80), 2: (5, 80), 7: (None, None)}

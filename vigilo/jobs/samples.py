@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilo.jobs.common import table
+from vigilo.jobs.common import RUN_TZ, table
 from vigilo.operators import samples as sm
-from vigilo.sources.tables import HISTORY_TEXT, HISTORY_UINT, ITEMS
+from vigilo.sources.tables import HISTORY_TEXT, HISTORY_UINT, HOSTS, ITEMS
 
 # The host and week that the sample-window scan reads (first week of February 2024, UTC).
 WINDOW_HOSTID = 10001
@@ -59,6 +59,24 @@ def counter_rate_scaled(spark: SparkSession, root: str) -> DataFrame:
     return sm.counter_rate_scaled(table(spark, root, HISTORY_UINT), table(spark, root, ITEMS))
 
 
+def traffic_report_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """95th percentile and peak rate of every counter item in each month, for capacity planning and billing."""
+    return sm.traffic_report(*(table(spark, root, name) for name in (HISTORY_UINT, ITEMS, HOSTS)), RUN_TZ)
+
+
+TRAFFIC_REPORT_SQL = f"""
+WITH stored AS ({COUNTER_RATE_SCALED_SQL}),
+months AS (
+  SELECT itemid, strftime(to_timestamp(clock) AT TIME ZONE '{RUN_TZ}', '%Y-%m') AS month, stored
+  FROM stored WHERE stored IS NOT NULL),
+report AS (
+  SELECT itemid, month, count(*) AS rates, quantile_disc(stored, 0.95::DECIMAL(3, 2)) AS p95, max(stored) AS peak
+  FROM months GROUP BY itemid, month)
+SELECT r.itemid, r.month, h.host, i.name AS item_name, r.rates, r.p95, r.peak
+FROM report r JOIN mon_items i ON i.itemid = r.itemid LEFT JOIN mon_hosts h ON h.hostid = i.hostid
+"""
+
+
 def hourly_trends_uint(spark: SparkSession, root: str) -> DataFrame:
     """Hourly count, minimum, average and maximum of every item's unsigned samples."""
     return sm.hourly_trends(table(spark, root, HISTORY_UINT))

@@ -161,6 +161,45 @@ FROM ({SELECTED_PROBLEMS_SQL})
 """
 
 
+def repair_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Close problems whose recovery was missed and add open ones that are missing, as the event log tells.
+
+    What will change is written first, then the repaired table.
+    """
+    store = RunStore(spark, "repair-problems")
+    problems = table(spark, root, PROBLEMS)
+    repairs = write_and_read(store, st.problem_repairs(problems, table(spark, root, EVENTS)), "preview.parquet")
+    rows = write_and_read(store, st.repair_problems(problems, repairs), "labelled.parquet")
+    store.write(rows.drop("action"), store.path("db", f"{PROBLEMS}.parquet"))
+    return rows.select("eventid", "source", "object", "objectid", "clock", "ns", "r_eventid", "r_clock", "r_ns", "action")
+
+
+REPAIRED_PROBLEMS_SQL = """
+WITH log AS (
+  SELECT * FROM mon_events WHERE (source, object) IN ((0, 0), (3, 0), (3, 4), (3, 5))
+), ends AS (
+  SELECT p.eventid, min(r.eventid) AS ended_by
+  FROM log p LEFT JOIN log r ON r.value = 0 AND r.source = p.source AND r.object = p.object
+                            AND r.objectid = p.objectid AND r.eventid > p.eventid
+  WHERE p.value = 1 GROUP BY p.eventid
+), recoveries AS (
+  SELECT ends.eventid, r.eventid AS r_eventid, r.clock AS r_clock, r.ns AS r_ns
+  FROM ends JOIN mon_events r ON r.eventid = ends.ended_by
+)
+SELECT p.eventid, p.source, p.object, p.objectid, p.clock, p.ns,
+       CASE WHEN n.eventid IS NULL THEN p.r_eventid ELSE n.r_eventid END AS r_eventid,
+       CASE WHEN n.eventid IS NULL THEN p.r_clock ELSE n.r_clock END AS r_clock,
+       CASE WHEN n.eventid IS NULL THEN p.r_ns ELSE n.r_ns END AS r_ns,
+       CASE WHEN n.eventid IS NOT NULL AND (n.r_eventid IS DISTINCT FROM p.r_eventid OR n.r_clock IS DISTINCT FROM p.r_clock
+                                            OR n.r_ns IS DISTINCT FROM p.r_ns) THEN 'closed' ELSE 'kept' END AS action
+FROM mon_problems p LEFT JOIN recoveries n ON n.eventid = p.eventid
+UNION ALL
+SELECT e.eventid, e.source, e.object, e.objectid, e.clock, e.ns, NULL, NULL, NULL, 'added'
+FROM mon_events e JOIN ends ON ends.eventid = e.eventid
+WHERE ends.ended_by IS NULL AND e.eventid NOT IN (SELECT eventid FROM mon_problems)
+"""
+
+
 def service_sla(spark: SparkSession, root: str) -> DataFrame:
     """Weekly availability of every trigger-backed service from its problems."""
     alarms = st.problem_alarms(table(spark, root, PROBLEMS))

@@ -45,7 +45,7 @@ def select_items(items: DataFrame, hosts: DataFrame, value_type: int) -> DataFra
     return chosen.join(live_hosts, "hostid", "left_semi").select(*items.columns)
 
 
-def _pair_condition(pairs: Sequence[tuple[int, int]]):
+def pair_condition(pairs: Sequence[tuple[int, int]]):
     cond = F.lit(False)
     for source, obj in pairs:
         cond = cond | ((F.col("source") == source) & (F.col("object") == obj))
@@ -78,7 +78,7 @@ def drop_orphan_events(
     parents = items.select(F.lit("item").alias("_kind"), F.col("itemid").alias("objectid"), *scope).unionByName(
         triggers.select(F.lit("trigger").alias("_kind"), F.col("triggerid").alias("objectid"), *scope)
     )
-    kind = F.when(_pair_condition(item_pairs), "item").when(_pair_condition(trigger_pairs), "trigger")
+    kind = F.when(pair_condition(item_pairs), "item").when(pair_condition(trigger_pairs), "trigger")
     found = events.withColumn("_kind", kind).join(parents.distinct().withColumn("_found", F.lit(True)), keys, "left")
     orphan = F.col("_kind").isNotNull() & F.col("_found").isNull()
     return found.where(orphan if removed else ~orphan).select(*events.columns)

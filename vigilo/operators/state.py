@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilo.functions.lines import line_changes
 from vigilo.functions.sequence import time_bucket, with_neighbours
-from vigilo.operators.housekeeping import CLEANUP_FLAGS
+from vigilo.operators.housekeeping import CLEANUP_FLAGS, pair_condition
 from vigilo.operators.samples import latest_value
 
 # Application name that marks items kept for disaster recovery.
@@ -21,6 +21,9 @@ MAINTENANCE_PERIOD_TYPE = 0
 MAINTENANCE_PERIOD_SECONDS = 3600
 # (source, object) pairs of events that point at items.
 ITEM_OBJECT_PAIRS = ((3, 4), (3, 5))
+# (source, object) pairs of events that open and close problems.
+PROBLEM_OBJECT_PAIRS = ((0, 0), (3, 0), *ITEM_OBJECT_PAIRS)
+RECOVERY_COLUMNS = ("r_eventid", "r_clock", "r_ns")
 
 
 def tagged_items(
@@ -124,6 +127,52 @@ def close_problems(problems: DataFrame, selected: DataFrame, now: int) -> DataFr
     )
 
 
+def problem_recoveries(events: DataFrame, *, bucket_events: int = 1_000_000) -> DataFrame:
+    """Every problem event with the recovery that ended it, in ``r_eventid``, ``r_clock`` and ``r_ns``.
+
+    The recovery is the next event with value 0 of the same object by event
+    id; all three are null without one.  An object's events are worked on in
+    spans of ``bucket_events`` ids, so one that flaps all the time is spread
+    over many tasks; only the first recovery of each span is passed on.
+    """
+    series = ["source", "object", "objectid"]
+    own = events.where(pair_condition(PROBLEM_OBJECT_PAIRS)).withColumn("_span", F.floor(F.col("eventid") / bucket_events))
+    recovery = F.when(F.col("value") == 0, F.struct("eventid", "clock", "ns"))
+    # Larger ids come first, so the frame grows row by row.
+    within = Window.partitionBy(*series, "_span").orderBy(F.desc("eventid")).rangeBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*series).orderBy(F.desc("_span")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = own.groupBy(*series, "_span").agg(F.min(recovery).alias("_first")).withColumn("_later", F.min("_first").over(later))
+    found = own.repartition(*series, "_span").withColumn("_within", F.min(recovery).over(within)).where(F.col("value") == 1)
+    ended = found.join(spans.drop("_first"), [*series, "_span"], "left").withColumn("_r", F.coalesce("_within", "_later"))
+    return ended.select(*events.columns, *[F.col(f"_r.{c[2:]}").alias(c) for c in RECOVERY_COLUMNS])
+
+
+def problem_repairs(problems: DataFrame, events: DataFrame, *, bucket_events: int = 1_000_000) -> DataFrame:
+    """What the event log says is wrong with the problem table, as rows of that table with an ``action``.
+
+    ``closed`` rows are known problems whose recovery is missing or another
+    one; ``added`` rows are open problems that the table lacks.  Recovered
+    problems that it lacks were cleaned up and stay out.  Columns that events
+    don't have are null in added rows.
+    """
+    known = problems.select("eventid", F.struct(*RECOVERY_COLUMNS).alias("_known"))
+    found = problem_recoveries(events, bucket_events=bucket_events).join(known, "eventid", "left")
+    changed = F.col("r_eventid").isNotNull() & ~F.struct(*RECOVERY_COLUMNS).eqNullSafe(F.col("_known"))
+    action = F.when(F.col("_known").isNull(), F.when(F.col("r_eventid").isNull(), "added")).when(changed, "closed")
+    row = [F.col(c) if c in found.columns else F.lit(None).alias(c) for c in problems.columns]
+    return found.withColumn("action", action).where("action IS NOT NULL").select(*row, "action")
+
+
+def repair_problems(problems: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The problem table with ``repairs`` made, and what was done to each row in ``action``: closed, added or kept."""
+    closed = repairs.where("action = 'closed'").select("eventid", F.struct(*RECOVERY_COLUMNS, "action").alias("_new"))
+    value = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+    rows = problems.join(closed, "eventid", "left").select(
+        *[value(c) if c in RECOVERY_COLUMNS else F.col(c) for c in problems.columns], F.coalesce("_new.action", F.lit("kept")).alias("action")
+    )
+    return rows.unionByName(repairs.where("action = 'added'"))
+
+
 def create_maintenance(hosts: DataFrame, requests: DataFrame, now: int, name: str) -> DataFrame:
     """A maintenance from ``now`` for one day for each requested host name found exactly."""
     wanted = requests.select(F.col("host")).distinct()
