@@ -45,5 +45,14 @@ def test_targets_and_draws(spark):
     assert repeat_rows(mix_sources(docs)).count() == sum(r.copies for r in got)
 
 
+def test_texts_without_words_and_columns_of_any_name(spark):
+    rows = [(i, "" if i % 3 else "w w", "ab"[i % 2 if i < 300 else 1], 1, 2, 3, 4) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, whole int, cut int, _place int, _plan int")
+    mixed = mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "source_size", "target", "copies"]
+    got = mixed.collect()
+    assert len(got) == 400 and {tuple(r)[3:7] for r in got} == {(1, 2, 3, 4)} and max(r.copies for r in got) == 2
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

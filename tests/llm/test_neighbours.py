@@ -15,7 +15,7 @@ def test_recall_scores_and_ties(spark, monkeypatch):
     x = (rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)] + 0.5 * rng.normal(size=(3000, 16))).astype(np.float32)
     x[::7] = x[0]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
-    odd = [(5000, None), (5050, [0.0] * 16), (5100, [float("nan")] + [1.0] * 15), (5150, [None] + [1.0] * 15), (5200, [1.0]), (5250, [float("inf")] * 16)]
+    odd = [(-2, [1.0]), (-1, [float("nan")]), (5000, None), (5050, [0.0] * 16), (5100, [float("nan")] + [1.0] * 15), (5150, [None] + [1.0] * 15), (5200, [1.0]), (5250, [float("inf")] * 16)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").repartition(4)
     got = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0).toPandas()
     x = x.astype(np.float64)
@@ -33,5 +33,5 @@ def test_recall_scores_and_ties(spark, monkeypatch):
     assert hits >= 0.9 * total
     assert set(got.query_id) == set(range(0, 3000, 50))
     assert neighbours.nearest(vectors.limit(0), F.col("vec_id") % 50 == 0).count() == 0
-    few = neighbours.nearest(vectors.where("vec_id < 3 OR vec_id >= 5000"), F.lit(True)).collect()
+    few = neighbours.nearest(vectors.where("vec_id BETWEEN -1 AND 2 OR vec_id >= 5250"), F.lit(True)).collect()
     assert len(few) == 6

@@ -41,4 +41,7 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "e f g h")], "doc_id long, text string")
     got = sorted((r.text, r.n_removed) for r in remove_repeats(docs, window=3, anchor=2).collect())
     assert got == [("", 4), ("", 4), ("e f g h", 0)]
+    unnamed = spark.createDataFrame([(None, "x a b c", 1, 2, 3), (None, "a b c", 1, 2, 3), (None, None, 1, 2, 3)], "doc_id long, text string, _spans int, _span_id int, _row int")
+    got = sorted(tuple(r) for r in remove_repeats(unnamed, window=3, anchor=2).fillna("null").select("text", "n_removed", "_spans", "_span_id", "_row").collect())
+    assert got == [("", 3, 1, 2, 3), ("null", 0, 1, 2, 3), ("x ", 3, 1, 2, 3)]
     assert remove_repeats(docs.limit(0), window=3, anchor=2).count() == 0

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigilo.llm.columns import free_name
 from vigilo.llm.words import Words, split_words
 from vigilo.sources.store import materialize
 
@@ -253,11 +254,12 @@ def score_likelihood(docs: DataFrame, model: Model, text_col: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model[:-1]))
     if model.counts is None:
         return own.mapInArrow(_score_rows(shared, to_arrow_schema(schema), own.columns.index(text_col)), schema)
-    names = [F.xxhash64(text_col).alias("_a"), F.xxhash64(F.lit(1), text_col).alias("_b")]
+    a, b, added = (free_name(own, n) for n in ("_a", "_b", "_rare"))
+    names = [F.xxhash64(text_col), F.xxhash64(F.lit(1), text_col)]
     rare = own.select(*names, text_col).mapInArrow(_rare_rows(shared), "_a long, _b long, word long, times long").dropDuplicates(["_a", "_b", "word"])
-    rare = rare.join(model.counts, "word").groupBy("_a", "_b").agg(F.sum(F.col("times") * F.log("n")).alias("_rare"))
-    keyed = own.select("*", *names)
+    rare = rare.join(model.counts, "word").groupBy(F.col("_a").alias(a), F.col("_b").alias(b)).agg(F.sum(F.col("times") * F.log("n")).alias(added))
+    keyed = own.select("*", names[0].alias(a), names[1].alias(b))
     both = T.StructType([*keyed.schema, *schema[-2:]])
     scored = keyed.mapInArrow(_score_rows(shared, to_arrow_schema(both), own.columns.index(text_col)), both)
-    score = (F.col("log_likelihood") + F.coalesce("_rare", F.lit(0.0))).alias("log_likelihood")
-    return scored.join(materialize(rare, "rare-words"), ["_a", "_b"], "left").select(*own.columns, "n_words", score)
+    score = (F.col("log_likelihood") + F.coalesce(added, F.lit(0.0))).alias("log_likelihood")
+    return scored.join(materialize(rare, "rare-words"), [a, b], "left").select(*own.columns, "n_words", score)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilo.llm.columns import free_name
 from vigilo.llm.words import WORD_PATTERN
 from vigilo.sources.store import materialize
 
@@ -85,14 +86,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Sizes are words.  A null or empty text has size 0; a source without words
     has target 0.  Equal input gives equal draws.  ``copies`` never exceeds the
     maximum number of epochs, rounded up.  Columns of these names are replaced.
+    Rows that repeat, id and text, are drawn together.
     """
     plan, place = plan_mix(docs, id_col, text_col, source_col, **options)
-    plan = plan.select(F.col("source").alias("_source"), "source_size", "target", "whole", "cut")
-    own = docs.drop("source_size", "target", "copies", "whole", "cut").withColumn("_place", place)
-    copies = (F.coalesce("whole", F.lit(0)) + F.when(F.col("_place") <= F.col("cut"), 1).otherwise(0)).cast("int")
-    return own.join(plan, own[source_col].eqNullSafe(plan["_source"]), "left").withColumn("copies", copies).drop("_source", "_place", "whole", "cut")
+    own = docs.drop("source_size", "target", "copies")
+    at, name, row = (free_name(own, n) for n in ("_place", "_source", "_plan"))
+    plan = plan.select(F.col("source").alias(name), F.struct("source_size", "target", "whole", "rest", "cut").alias(row))
+    own = own.withColumn(at, place)
+    of = lambda c: F.col(f"{row}.{c}")
+    copies = F.coalesce(of("whole"), F.lit(0)) + F.when((of("rest") > 0) & (F.col(at) <= of("cut")), 1).otherwise(0)
+    joined = own.join(plan, own[source_col].eqNullSafe(plan[name]), "left")
+    return joined.withColumns({"source_size": of("source_size"), "target": of("target"), "copies": copies.cast("int")}).drop(at, name, row)
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """Each row as often as ``copies`` says, without the columns that ``mix_sources`` added."""
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("_copy", "copies", "source_size", "target")
+    copy = free_name(mixed, "_copy")
+    return mixed.withColumn(copy, F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop(copy, "copies", "source_size", "target")

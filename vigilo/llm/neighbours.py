@@ -124,7 +124,7 @@ def route(router: Router, x: np.ndarray, probes: int) -> np.ndarray:
     return np.argsort(-out, axis=1, kind="stable")[:, :probes]
 
 
-def usable(vector: str, size: int) -> Column:
+def usable(vector: str, size: int | Column) -> Column:
     """Whether a vector has ``size`` finite components that are not all zero."""
     x = F.col(vector).cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
@@ -173,12 +173,11 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_
     ``queries`` marks the rows to search for.  Every row is indexed; only the
     partitions are learned on a sample of at most ``sample`` rows.  Scores are
     exact; ties go to the smaller id.  Vectors that are null, zero, of another
-    length than the sample's first, or hold null or non-finite components take
-    no part.  Ids are longs and name rows; rows without one take no part.
+    length than most, or hold null or non-finite components take no part.  Ids are longs and name rows; rows without one take no part.
     """
     spark = vectors.sparkSession
     own = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), queries.alias("asked")).where("id IS NOT NULL")
-    size = own.where(usable("vector", 0) | F.exists("vector", lambda v: v != 0)).agg(F.min_by(F.size("vector"), "id")).first()[0] or 1
+    size = own.where(usable("vector", F.size("vector"))).agg(F.mode(F.size("vector"), True)).first()[0] or 1
     own = own.where(usable("vector", size)).withColumn("vector", F.col("vector").cast("array<double>"))
     drawn = own.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toPandas()["vector"]
     router = spark.sparkContext.broadcast(fit_router(np.stack(drawn.to_list()), partitions) if len(drawn) else None)

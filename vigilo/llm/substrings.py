@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigilo.llm.columns import free_name
 from vigilo.llm.words import join_hashes, run_hashes, split_words
 from vigilo.sources.store import materialize
 
@@ -217,18 +218,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     All rows and columns stay; ``n_words`` and ``n_removed`` (words before, and
     words removed) are added and replace columns of those names.  Every copy of
     a repeated run goes, the first one too.  White space between the words that
-    stay is kept.  Null texts stay null with 0 words.  ``id_col`` names rows:
-    rows that share an id should be copies of each other, and each then loses
-    the spans of all.
+    stay is kept.  Null texts stay null with 0 words.  ``id_col`` names rows;
+    where ids are null or repeat, rows are numbered instead.
     """
+    if not docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
+        row = free_name(docs, "_row")
+        numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+        return remove_repeats(numbered, row, text_col, window=window, anchor=anchor).drop(row)
+    kept = docs.drop("n_words", "n_removed")
+    span_id = free_name(kept, "_span_id")
     spans = (
         repeated_spans(docs, id_col, text_col, window=window, anchor=anchor)
-        .groupBy(F.col("_id").alias("_span_id"))
-        .agg(F.collect_list(F.struct("_start", "_stop")).alias("_spans"))
+        .groupBy(F.col("_id").alias(span_id))
+        .agg(F.collect_list(F.struct("_start", "_stop")).alias(free_name(kept, "_spans")))
     )
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    kept = docs.drop("n_words", "n_removed")
     schema = T.StructType([*kept.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    joined = kept.join(spans, kept[id_col].eqNullSafe(spans["_span_id"]), "left").drop("_span_id")
+    joined = kept.join(spans, kept[id_col].eqNullSafe(spans[span_id]), "left").drop(span_id)
     return joined.mapInArrow(_cut_rows(to_arrow_schema(schema), kept.columns.index(text_col)), schema)

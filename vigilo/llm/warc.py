@@ -32,6 +32,10 @@ SHARED_BYTES = 1000
 # Numbers of the seekable format: the skippable frame that holds the table, and the mark at the file's end.
 TABLE_FRAME, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 ID_PREFIX = "urn:page:"
+# Records of pages without an id get a random one.
+UNNAMED_PREFIX = "urn:uuid:"
+# Packed frames read back by one task, about.
+READ_BYTES = 32 << 20
 
 INDEX = "page_id long, file string, frame int, frame_start long, frame_size long, record_start long, record_size long"
 
@@ -43,10 +47,11 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 def record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
     """One WARC/1.1 record: a response with its payload, or a revisit that names the response holding it."""
     kind = "response" if refers_to is None else "revisit"
+    name = f"{UNNAMED_PREFIX}{uuid.uuid4()}" if page_id is None else f"{ID_PREFIX}{page_id}"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + payload if refers_to is None else http
     head = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{ID_PREFIX}{page_id}>", f"WARC-Date: {date}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join((url or 'about:blank').split())}",
         "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
@@ -61,7 +66,7 @@ def parse(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name].strip("<>").removeprefix(ID_PREFIX)) if name in fields else None
+    number = lambda name: int(fields[name].strip("<>").removeprefix(ID_PREFIX)) if ID_PREFIX in fields.get(name, "") else None
     revisit = fields["WARC-Type"] == "revisit"
     size = int(http.decode().rpartition("Content-Length: ")[2]) if revisit else len(payload)
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex() if revisit else hashlib.sha1(payload).hexdigest()
@@ -130,7 +135,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Of pages with equal payloads of at least 1000 bytes the one with the largest
     id is stored whole, the others as revisits of it.  A null page is an empty
     payload, a null url ``about:blank``.  Ids are longs that name pages: of rows
-    that share one, each gets a record.  ``folder`` must be one that all
+    that share one, each gets a record, and those without one are stored whole.  ``folder`` must be one that all
     executors reach.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -185,5 +190,6 @@ _RECORDS = pa.schema([
 
 def read_archives(index: DataFrame) -> DataFrame:
     """The records that ``index`` lists, each frame unpacked once; filter the index to read a few."""
-    rows = index.repartition("file", F.floor(F.col("frame") / 64)).sortWithinPartitions("file", "frame", "record_start")
+    size = index.select("file", "frame", "frame_size").distinct().agg(F.sum("frame_size")).first()[0] or 0
+    rows = index.repartition(1 + size // READ_BYTES, "file", F.floor(F.col("frame") / 16)).sortWithinPartitions("file", "frame", "record_start")
     return rows.mapInArrow(_read, "page_id long, record_type string, refers_to long, url string, payload binary, payload_bytes long, payload_digest string")
