@@ -56,15 +56,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Where ids are null or repeat, rows are numbered instead.  Null texts stay null.
     """
-
-    def cut(own: DataFrame) -> DataFrame:
-        name = "doc_id"
-        if not own.groupBy(name).count().where("count > 1 OR doc_id IS NULL").isEmpty():
-            name = "_row"
-            own = materialize(own.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
-        return substrings.remove_repeats(own, name).withColumn("n_chars", F.char_length("text").cast("long"))
-
-    return _apply(docs, cut)
+    return _apply(docs, lambda own: substrings.remove_repeats(own).withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
