@@ -24,6 +24,8 @@ HIDDEN = 32
 # Most labelled documents of each label that the model is fitted on.
 SAMPLE = 3000
 EPOCHS = 30
+# Text whose passages are worked out at once; their features take many times as much memory.
+CHUNK_BYTES = 1 << 20
 
 _KIND = np.full(256, 4, np.uint8)  # letters 0, capitals 1, digits 2, ordinary punctuation 3, other signs 4
 _KIND[np.r_[97:123, 128:256]] = 0
@@ -106,7 +108,7 @@ def fit_attention(x: np.ndarray, bounds: np.ndarray, label: np.ndarray, weight:
 
 def _sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in split_words(batch.column(1)):
+        for words in split_words(batch.column(1), chunk_bytes=CHUNK_BYTES):
             x, bounds = passages(words)
             bags = [x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, len(bags)), pa.array(bags, pa.binary())], names=["label", "bag"])
@@ -134,7 +136,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 def _score_rows(model: dict[str, np.ndarray] | None, schema: pa.Schema, at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in split_words(batch.column(at)):
+            for words in split_words(batch.column(at), chunk_bytes=CHUNK_BYTES):
                 score = _forward(model, *passages(words))["p"] if model else np.full(words.last - words.first, 0.5)
                 columns = [*batch.slice(words.first, len(score)).columns, pa.array(score.astype(np.float64))]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
