@@ -143,5 +143,22 @@ def test_busy_items_are_split_without_broadcasts(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_repeats_are_found_with_one_shuffle_of_the_values(spark):
+    """Neighbours are looked up in the rows dealt for the window; only digests travel again."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        samples = spark.range(10).selectExpr("id % 3 AS itemid", "id AS clock", "0 AS ns", "repeat(string(id % 2), 100) AS value")
+        for compat in (False, True):
+            found = hk.discard_unchanged(samples, samples.select("itemid"), compat=compat)
+            plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+            assert len(re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[[^\]]*value#", plan)) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_audit_details_of_known_entries_stay(spark):
     assert_same_rows(jobs.drop_orphan_audit_details(spark, database("sf0.01")), duck(database("sf0.01")), jobs.AUDIT_DETAILS_OF_ENTRIES_SQL)
