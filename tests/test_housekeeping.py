@@ -160,5 +160,30 @@ def test_repeats_are_found_with_one_shuffle_of_the_values(spark):
             spark.conf.set(name, value)
 
 
+def test_values_are_shuffled_and_read_once(spark):
+    """No other step reads the shuffled values again, whether samples or their repeats are asked for."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        samples = spark.range(10).selectExpr("id % 3 AS itemid", "id AS clock", "0 AS ns", "repeat(string(id % 2), 100) AS value")
+        for removed in (False, True):
+            found = hk.discard_unchanged(samples, samples.select("itemid"), removed=removed)
+            plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+            assert len(re.findall(r"\(\d+\) (?:Reused)?Exchange[^\n]*\n(?:Input|Output) \[\d+\]: \[[^\]]*value#", plan)) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_next_sample_among_several_of_one_instant(spark):
+    """The first value of a later hour counts, also where several samples share its first instant."""
+    rows = [(1, 1, 0, "b"), (1, 4000, 0, "c"), (1, 4000, 0, "b"), (2, 1, 0, "c"), (2, 4000, 0, "c"), (2, 4000, 0, "b"),
+            (3, 1, 0, None), (3, 4000, 0, "a"), (3, 4000, 0, None), (4, 1, None, "x"), (4, 4000, None, "x"), (4, 4000, None, "y")]
+    gone = hk.discard_unchanged(_samples(spark, rows), removed=True)
+    assert sorted((r.itemid, r.clock) for r in gone.collect()) == [(1, 1), (3, 1), (4, 1)]
+
+
 def test_audit_details_of_known_entries_stay(spark):
     assert_same_rows(jobs.drop_orphan_audit_details(spark, database("sf0.01")), duck(database("sf0.01")), jobs.AUDIT_DETAILS_OF_ENTRIES_SQL)
