@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from vigilo.llm.substrings import remove_repeats
+from vigilo.llm.substrings import remove_repeats, repeated_spans
 
 
 def brute(rows, window):
@@ -45,3 +45,12 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted(tuple(r) for r in remove_repeats(unnamed, window=3, anchor=2).fillna("null").select("text", "n_removed", "_spans", "_span_id", "_row").collect())
     assert got == [("", 3, 1, 2, 3), ("null", 0, 1, 2, 3), ("x ", 3, 1, 2, 3)]
     assert remove_repeats(docs.limit(0), window=3, anchor=2).count() == 0
+
+
+def test_copies_are_looked_up_and_not_paired(spark):
+    """Spans of a passage that many texts share are as many as its copies: lookups only keep or drop rows."""
+    docs = spark.createDataFrame([(i, "a b c d e f") for i in range(40)], "doc_id long, text string")
+    spans = repeated_spans(docs, window=6, anchor=2)
+    assert spans.count() == 40
+    plan = spark._jvm.PythonSQLUtils.explainString(spans._jdf.queryExecution(), "simple")
+    assert plan.count("LeftSemi") == 2 and "Inner" not in plan

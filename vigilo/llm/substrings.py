@@ -180,7 +180,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         T.StructType([*place, T.StructField("_edges", T.IntegerType()), T.StructField("_anchor", T.LongType()), T.StructField("_path", T.LongType())]),
     )
     shared = materialize(pieces.groupBy("_anchor").count().where("count > 1").select("_anchor"), "shared-anchors")
-    pieces = materialize(pieces.join(shared, "_anchor"), "repeated-pieces")
+    pieces = materialize(pieces.join(shared, "_anchor", "left_semi"), "repeated-pieces")
 
     paths = materialize(
         pieces.groupBy("_anchor", "_path", "_edges").agg(
@@ -189,10 +189,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "piece-counts",
     )
     branching = paths.groupBy("_anchor").agg(F.count("*").alias("_n"), F.min("_copies").alias("_least")).where("_n > 1 AND _least = 1")
-    whole = pieces.join(paths.where("_copies > 1").select("_anchor", "_path", "_edges"), ["_anchor", "_path", "_edges"])
+    whole = pieces.join(paths.where("_copies > 1"), ["_anchor", "_path", "_edges"], "left_semi")
 
     opened = (
-        paths.join(branching.select("_anchor"), "_anchor")
+        paths.join(branching, "_anchor", "left_semi")
         .groupBy(F.col("_place._id").alias("_id"))
         .agg(F.collect_list(F.struct(F.col("_place._start").alias("_start"), "_edges", "_anchor", "_copies")).alias("_open"))
     )
@@ -206,7 +206,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = materialize(
         edges.groupBy("_anchor", "_edge").agg(F.sum("_copies").alias("_n")).where("_n > 1").select("_anchor", "_edge"), "repeated-edges"
     )
-    single = edges.where("_copies = 1").join(again, ["_anchor", "_edge"])
+    single = edges.where("_copies = 1").join(again, ["_anchor", "_edge"], "left_semi")
     return whole.select("_id", "_start", (F.col("_start") + F.col("_edges") + (window - 1)).alias("_stop")).unionByName(
         single.select("_id", "_start", (F.col("_start") + window).alias("_stop"))
     )
