@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vigilo.llm import ngram_join
@@ -66,3 +69,18 @@ def test_long_chain_of_links(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(900, 901), (901, 901)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {**{i: 0 for i in range(61)}, 900: 900, 901: 900}
+
+
+def test_counting_frequent_ngrams_takes_little_memory():
+    rng = np.random.default_rng(4)
+    common = "one two three four five six"
+    texts = [" ".join([*(f"w{n}" for n in rng.integers(0, 10**6, 300)), *[common] * (i % 40 == 0)]) for i in range(4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    tracemalloc.start()
+    try:
+        found = [r["n"] for b in ngram_join._frequent_rows(5)(iter([batch])) for r in b.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [100, 100]
+    assert peak < 6 * 8 * 300 * len(texts)

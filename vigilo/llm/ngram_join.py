@@ -75,12 +75,12 @@ def _frequent_rows(ngram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             least = max(3, int(FREQUENT_SHARE * len(batch)))
-            found = [s for _, s in _sets(batch.column(0), ngram)]
-            every = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-            first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]]) if len(every) else np.zeros(0, np.int64)
-            count = np.diff(np.r_[first, len(every)])
-            keep = count >= least
-            yield pa.RecordBatch.from_arrays([pa.array(every[first[keep]].view(np.int64)), pa.array(count[keep])], names=["gram", "n"])
+            every = np.concatenate([np.zeros(0, np.uint64), *(s for _, s in _sets(batch.column(0), ngram))])
+            every.sort()
+            # Most n-grams are rare, so only the others are counted: equal values stand side by side.
+            grams = np.unique(every[least - 1 :][every[least - 1 :] == every[: max(0, len(every) - least + 1)]])
+            count = np.searchsorted(every, grams, "right") - np.searchsorted(every, grams)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(count)], names=["gram", "n"])
 
     return run
 

@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than the six ASCII white-space characters
 (space, tab, line feed, vertical tab, form feed, carriage return).  Texts are
-cut into words and hashed in bulk, a few megabytes at a time, so a task's
+cut into words and hashed in bulk, a megabyte at a time, so a task's
 memory does not grow with its number of rows.  Hashes are the same in every
 process.
 """
@@ -18,7 +18,8 @@ import pyarrow as pa
 
 # Word separators as a regular expression character class, for column expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 22
+# Working on a chunk takes some 25 times as much memory.
+CHUNK_BYTES = 1 << 20
 # Longer words are hashed one by one.
 LONG_WORD = 64
 
