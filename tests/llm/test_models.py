@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vigilo.llm import language_model, quality
+from vigilo.llm.words import split_words
 
 WORDS = "the of and to a in is that for it was on are as with his they at be this".split()
 
@@ -92,3 +95,34 @@ def test_language_model_learns_from_every_window(spark):
     rows = [(i, " ".join(t)) for i, t in enumerate(real)] + [(100 + i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(real)]
     got = {r.doc_id: r.log_likelihood for r in language_model.score_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert sum(got[i] > got[100 + i] for i in range(100)) > 95
+
+
+def test_language_model_steps_follow_the_slope():
+    rng = np.random.default_rng(6)
+    words = next(split_words(pa.array(["a b c a d", "", "e a b", "f"])))
+    seen = language_model._windows(words, np.sort(np.unique(words.hashes))[:3], np.arange(3))
+    start = [rng.normal(0, 0.3, s).astype(np.float32) for s in language_model.SHAPES]
+
+    def loss(layers):
+        out = language_model._predict(layers, seen, 0, 9)[2].astype(float)
+        return (np.log(np.exp(out).sum(0)) - out[seen.classes, np.arange(9)]).sum() / language_model.STEP
+
+    trained, squares = [x.copy() for x in start], [np.zeros((len(start[0]), 1), np.float32), *[np.zeros(x.shape, np.float32) for x in start[1:]]]
+    language_model.train(trained, squares, np.zeros(len(start[0]), np.int64), seen)
+    for k in range(1, 5):
+        for at in rng.integers(0, start[k].size, 8):
+            near = [[x.copy() for x in start] for _ in range(2)]
+            for layers, by in zip(near, (-0.01, 0.01)):
+                layers[k].flat[at] += by
+            slope = (loss(near[1]) - loss(near[0])) / 0.02
+            assert squares[k].flat[at] ** 0.5 == pytest.approx(abs(slope), rel=0.02, abs=1e-6)
+            assert abs(slope) < 1e-5 or (trained[k].flat[at] < start[k].flat[at]) == (slope > 0)
+    row = seen.rows[0, 0]
+    near = [[x.copy() for x in start] for _ in range(2)]
+    slopes = []
+    for i in range(language_model.WIDTH):
+        for layers, by in zip(near, (-0.01, 0.01)):
+            layers[0][row] = start[0][row]
+            layers[0][row, i] += by
+        slopes.append((loss(near[1]) - loss(near[0])) / 0.02)
+    assert squares[0][row, 0] == pytest.approx(np.square(slopes).mean(), rel=0.04)

@@ -44,10 +44,14 @@ SIDES = (-2, -1, 1, 2)
 REACH = 2
 # Windows of one gradient step.
 STEP = 512
+# Text whose windows are trained on in one go; a step never reaches beyond it.
+TRAIN_BYTES = 1 << 22
 RATE = 0.05
 ROUNDS = 2
 
 SHAPES = ((ROWS, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+# The ending's number by a word's last byte and the one before.
+_ENDING = (np.arange(256)[:, None] * 31 + np.arange(256) * 17) % 8191 % ENDINGS
 
 
 class Model(NamedTuple):
@@ -65,7 +69,7 @@ class Windows(NamedTuple):
     known: np.ndarray  # place among the frequent words, or -1
     classes: np.ndarray
     rows: np.ndarray  # the two rows of its vector
-    inside: np.ndarray  # whether the text reaches to each side
+    inside: np.ndarray  # for each side a row with 1 where the text reaches there, else 0
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
@@ -75,8 +79,7 @@ def _layers(weights: np.ndarray) -> list[np.ndarray]:
 
 def _endings(words: Words) -> np.ndarray:
     """A number below ``ENDINGS`` from the last two bytes of each word."""
-    last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
-    return (last.astype(np.int64) * 31 + before * np.int64(17)) % 8191 % ENDINGS
+    return _ENDING[words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]]
 
 
 def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -101,23 +104,24 @@ def _windows(words: Words, table: np.ndarray, own: np.ndarray) -> Windows:
     classes = np.where(classes >= 0, classes, OWN + _endings(words))
     rows = np.stack([words.hashes & np.uint64(ROWS - 1), (words.hashes >> np.uint64(32)) & np.uint64(ROWS - 1)]).astype(np.int64)
     length = np.diff(words.bounds)
-    place = np.arange(len(known)) - np.repeat(words.bounds[:-1], length)
-    there = place[:, None] + np.array(SIDES)
-    return Windows(known, classes, rows, (there >= 0) & (there < np.repeat(length, length)[:, None]))
+    before = np.arange(len(known)) - np.repeat(words.bounds[:-1], length)
+    after = np.repeat(length - 1, length) - before
+    return Windows(known, classes, rows, np.array([before >= -s if s < 0 else after >= s for s in SIDES], np.float32))
 
 
 def _predict(layers: list[np.ndarray], seen: Windows, first: int, last: int):
-    """Input, hidden layer and log-probabilities of the classes for words ``first`` to ``last``."""
+    """Input, hidden layer and class scores for words ``first`` to ``last``, a column for each word.
+
+    A class's probability is in proportion to the exponential of its score; the highest score is 0.
+    """
     low, high = max(0, first - REACH), min(len(seen.classes), last + REACH)
-    vectors = np.zeros((last - first + 2 * REACH, WIDTH), np.float32)
+    vectors = np.zeros((WIDTH, last - first + 2 * REACH), np.float32)
     a, b = seen.rows[:, low:high]
-    vectors[low - first + REACH : high - first + REACH] = layers[0][a] + layers[0][b]
-    x = np.stack([vectors[REACH + s : REACH + s + last - first] for s in SIDES], 1) * seen.inside[first:last, :, None]
-    x = x.reshape(last - first, -1)
-    h = np.tanh(x @ layers[1] + layers[2])
-    out = h @ layers[3] + layers[4]
-    out -= out.max(1, keepdims=True)
-    out -= np.log(np.exp(out).sum(1, keepdims=True))
+    vectors[:, low - first + REACH : high - first + REACH] = (layers[0].take(a, 0) + layers[0].take(b, 0)).T
+    x = np.concatenate([vectors[:, REACH + s : REACH + s + last - first] * inside for s, inside in zip(SIDES, seen.inside[:, first:last])])
+    h = np.tanh(layers[1].T @ x + layers[2][:, None])
+    out = layers[3].T @ h + layers[4][:, None]
+    out -= out.max(0)
     return x, h, out
 
 
@@ -127,25 +131,27 @@ def train(layers: list[np.ndarray], squares: list[np.ndarray], uses: np.ndarray,
         last = min(first + STEP, len(seen.classes))
         x, h, d = _predict(layers, seen, first, last)
         np.exp(d, out=d)
-        d[np.arange(last - first), seen.classes[first:last]] -= 1
-        d /= STEP
-        dh = (d @ layers[3].T) * (1 - h * h)
-        dx = (dh @ layers[1].T).reshape(last - first, len(SIDES), WIDTH) * seen.inside[first:last, :, None]
-        for k, g in enumerate((x.T @ dh, dh.sum(0), h.T @ d, d.sum(0)), 1):
+        d /= d.sum(0) * STEP
+        d[seen.classes[first:last], np.arange(last - first)] -= 1 / STEP
+        dh = (layers[3] @ d) * (1 - h * h)
+        dx = (layers[1] @ dh).reshape(len(SIDES), WIDTH, -1) * seen.inside[:, None, first:last]
+        for k, g in enumerate((x @ dh.T, dh.sum(1), (d @ h.T).T, d.sum(1)), 1):
             squares[k] += g * g
             layers[k] -= RATE * g / np.sqrt(squares[k] + 1e-12)
-        dv = np.zeros((last - first + 2 * REACH, WIDTH), np.float32)
+        dv = np.zeros((WIDTH, last - first + 2 * REACH), np.float32)
         for k, s in enumerate(SIDES):
-            dv[REACH + s : REACH + s + last - first] += dx[:, k]
+            dv[:, REACH + s : REACH + s + last - first] += dx[k]
         low, high = max(0, first - REACH), min(len(seen.classes), last + REACH)
-        dv = dv[low - first + REACH : high - first + REACH]
+        dv = np.ascontiguousarray(dv[:, low - first + REACH : high - first + REACH].T)
         rows = seen.rows[:, low:high].ravel()
         order = np.argsort(rows)
         rows = rows[order]
-        start = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        g, rows = np.add.reduceat(dv[order % len(dv)], start), rows[start]
-        squares[0][rows] += (g * g).mean(1, keepdims=True)
-        layers[0][rows] -= RATE * g / np.sqrt(squares[0][rows] + 1e-12)
+        start = np.r_[0, np.flatnonzero(rows[1:] != rows[:-1]) + 1]
+        g, rows = np.add.reduceat(dv.take(order % len(dv), 0), start), rows[start]
+        past = squares[0].take(rows, 0) + np.einsum("ij,ij->i", g, g)[:, None] / WIDTH
+        squares[0][rows] = past
+        g *= RATE / np.sqrt(past + 1e-12)
+        layers[0][rows] = layers[0].take(rows, 0) - g
         uses[rows] += 1
 
 
@@ -158,7 +164,7 @@ def _trained_rows(shared):
         squares = [np.zeros((ROWS, 1), np.float32), *[np.zeros(s, np.float32) for s in SHAPES[1:]]]
         uses, windows = np.zeros(ROWS, np.int64), 0
         for batch in batches:
-            for words in split_words(batch.column(0)):
+            for words in split_words(batch.column(0), chunk_bytes=TRAIN_BYTES):
                 train(layers, squares, uses, _windows(words, table, own))
                 windows += len(words.hashes)
         times = np.r_[np.repeat(uses, WIDTH), np.full(len(weights) - ROWS * WIDTH, windows)]
@@ -212,7 +218,8 @@ def _score_rows(model, schema: pa.Schema, at: int):
                 score[common] += logs[seen.known[common]]
                 for first in range(0, len(score), STEP):
                     last = min(first + STEP, len(score))
-                    score[first:last] += _predict(layers, seen, first, last)[2][np.arange(last - first), seen.classes[first:last]]
+                    out = _predict(layers, seen, first, last)[2]
+                    score[first:last] += out[seen.classes[first:last], np.arange(last - first)] - np.log(np.exp(out).sum(0))
                 total = np.r_[0, np.cumsum(score)][words.bounds]
                 columns = [*batch.slice(words.first, words.last - words.first).columns, pa.array(np.diff(words.bounds)), pa.array(np.diff(total))]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
