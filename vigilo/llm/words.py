@@ -18,7 +18,7 @@ import pyarrow as pa
 
 # Word separators as a regular expression character class, for column expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-# Working on a chunk takes some 25 times as much memory.
+# Working on a chunk takes some 20 times as much memory.
 CHUNK_BYTES = 1 << 20
 # Longer words are hashed one by one.
 LONG_WORD = 64
