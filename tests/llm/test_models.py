@@ -126,3 +126,25 @@ def test_language_model_steps_follow_the_slope():
             layers[0][row, i] += by
         slopes.append((loss(near[1]) - loss(near[0])) / 0.02)
     assert squares[0][row, 0] == pytest.approx(np.square(slopes).mean(), rel=0.04)
+
+
+def test_gradients_of_rows_add_up():
+    rng = np.random.default_rng(7)
+    for rows in (rng.integers(0, 40, 60), np.arange(60)[::-1], np.zeros(60, np.int64), np.array([3, 3])):
+        vectors = rng.normal(size=(len(rows) // 2, language_model.WIDTH)).astype(np.float32)
+        want = np.zeros((60, language_model.WIDTH))
+        np.add.at(want, rows, np.tile(vectors, (2, 1)))
+        found, sums = language_model._sum_by_row(rows, vectors)
+        assert found.tolist() == np.unique(rows).tolist()
+        np.testing.assert_allclose(sums, want[found], atol=1e-4)
+
+
+def test_language_model_keeps_far_scores_apart():
+    words = next(split_words(pa.array(["a b c"])))
+    seen = language_model._windows(words, np.sort(words.hashes), np.arange(3))
+    for far in (-500, 500):
+        layers = [np.zeros(s, np.float32) for s in language_model.SHAPES]
+        layers[4] += far
+        layers[4][0] += 1
+        out = np.exp(language_model._predict(layers, seen, 0, 3)[2])
+        np.testing.assert_allclose(out[0] / out.sum(0), np.e / (np.e + language_model.CLASSES - 1), rtol=1e-4)

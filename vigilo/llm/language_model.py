@@ -47,6 +47,8 @@ STEP = 512
 # Text whose windows are trained on in one go; a step never reaches beyond it.
 TRAIN_BYTES = 1 << 22
 RATE = 0.05
+# Exponentials of scores up to this size, and their sums, are ordinary 32-bit numbers.
+SAFE = 60
 ROUNDS = 2
 
 SHAPES = ((ROWS, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
@@ -112,28 +114,54 @@ def _windows(words: Words, table: np.ndarray, own: np.ndarray) -> Windows:
 def _predict(layers: list[np.ndarray], seen: Windows, first: int, last: int):
     """Input, hidden layer and class scores for words ``first`` to ``last``, a column for each word.
 
-    A class's probability is in proportion to the exponential of its score; the highest score is 0.
+    A class's probability is in proportion to the exponential of its score.
     """
     low, high = max(0, first - REACH), min(len(seen.classes), last + REACH)
     vectors = np.zeros((WIDTH, last - first + 2 * REACH), np.float32)
     a, b = seen.rows[:, low:high]
     vectors[:, low - first + REACH : high - first + REACH] = (layers[0].take(a, 0) + layers[0].take(b, 0)).T
-    x = np.concatenate([vectors[:, REACH + s : REACH + s + last - first] * inside for s, inside in zip(SIDES, seen.inside[:, first:last])])
-    h = np.tanh(layers[1].T @ x + layers[2][:, None])
-    out = layers[3].T @ h + layers[4][:, None]
-    out -= out.max(0)
+    x = np.empty((len(SIDES), WIDTH, last - first), np.float32)
+    for k, s in enumerate(SIDES):
+        np.multiply(vectors[:, REACH + s : REACH + s + last - first], seen.inside[k, first:last], out=x[k])
+    x = x.reshape(-1, last - first)
+    h = layers[1].T @ x
+    h += layers[2][:, None]
+    np.tanh(h, out=h)
+    out = layers[3].T @ h
+    out += layers[4][:, None]
+    if out.max() > SAFE or out.min() < -SAFE:
+        out -= out.max(0)
     return x, h, out
 
 
+def _sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``rows`` and the sum of each one's vectors; ``rows`` may go over the vectors several times.
+
+    Most rows come once and are only copied.
+    """
+    order = np.argsort(rows)
+    rows, order = rows[order], order % len(vectors)
+    new = np.ones(len(rows) + 1, bool)
+    np.not_equal(rows[1:], rows[:-1], out=new[1:-1])
+    first = np.flatnonzero(new[:-1])
+    sums = vectors.take(order[first], 0)
+    shared = np.flatnonzero(~(new[:-1] & new[1:]))
+    if len(shared):
+        start = np.flatnonzero(new[shared])
+        sums[np.searchsorted(first, shared[start])] = np.add.reduceat(vectors.take(order[shared], 0), start)
+    return rows[first], sums
+
+
 def train(layers: list[np.ndarray], squares: list[np.ndarray], uses: np.ndarray, seen: Windows) -> None:
     """One pass over all windows; each weight's steps shrink with its past gradients."""
     for first in range(0, len(seen.classes), STEP):
         last = min(first + STEP, len(seen.classes))
         x, h, d = _predict(layers, seen, first, last)
         np.exp(d, out=d)
-        d /= d.sum(0) * STEP
+        d *= 1 / (d.sum(0) * STEP)
         d[seen.classes[first:last], np.arange(last - first)] -= 1 / STEP
-        dh = (layers[3] @ d) * (1 - h * h)
+        # The same as layers[3] @ d, in half the time.
+        dh = np.multiply((d.T @ layers[3].T).T, 1 - h * h, order="C")
         dx = (layers[1] @ dh).reshape(len(SIDES), WIDTH, -1) * seen.inside[:, None, first:last]
         for k, g in enumerate((x @ dh.T, dh.sum(1), (d @ h.T).T, d.sum(1)), 1):
             squares[k] += g * g
@@ -142,12 +170,7 @@ def train(layers: list[np.ndarray], squares: list[np.ndarray], uses: np.ndarray,
         for k, s in enumerate(SIDES):
             dv[:, REACH + s : REACH + s + last - first] += dx[k]
         low, high = max(0, first - REACH), min(len(seen.classes), last + REACH)
-        dv = np.ascontiguousarray(dv[:, low - first + REACH : high - first + REACH].T)
-        rows = seen.rows[:, low:high].ravel()
-        order = np.argsort(rows)
-        rows = rows[order]
-        start = np.r_[0, np.flatnonzero(rows[1:] != rows[:-1]) + 1]
-        g, rows = np.add.reduceat(dv.take(order % len(dv), 0), start), rows[start]
+        rows, g = _sum_by_row(seen.rows[:, low:high].ravel(), np.ascontiguousarray(dv[:, low - first + REACH : high - first + REACH].T))
         past = squares[0].take(rows, 0) + np.einsum("ij,ij->i", g, g)[:, None] / WIDTH
         squares[0][rows] = past
         g *= RATE / np.sqrt(past + 1e-12)
