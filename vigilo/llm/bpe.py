@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigilo.llm.memory import release_memory, tidy
+
 # How texts are cut before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -211,8 +213,7 @@ def _assemble(ranks, deals: int, schema: pa.Schema):
                 ends = pa.array(np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32))
                 columns = [*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows), pa.int32()))]
                 out.append(pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema))
-        # The process goes on to other tasks, and what Arrow keeps for it would add up.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.Table.from_batches(out, schema)
 
     return run
@@ -235,10 +236,10 @@ def encode_documents(docs: DataFrame, text_col: str = "text", *, ranks: str | No
     rest = docs.drop(text_col, "ids")
     schema = T.StructType([*rest.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     packed = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest.columns)], F.col(text_col).alias("text"))
-    blocks = packed.mapInArrow(_block_rows(block_bytes), "_block long, _docs binary").repartition(parts, "_block")
+    blocks = packed.mapInArrow(tidy(_block_rows(block_bytes)), "_block long, _docs binary").repartition(parts, "_block")
     deals = 1 + parts // BLOCKS_PER_DEAL
-    words = blocks.mapInArrow(_word_rows(shared, deals), "_block long, _deal int, _words binary")
-    coded = words.repartition(parts, "_deal").sortWithinPartitions("_deal").mapInArrow(_encode_words(shared), "_block long, _deal int, _ids binary")
+    words = blocks.mapInArrow(tidy(_word_rows(shared, deals)), "_block long, _deal int, _words binary")
+    coded = words.repartition(parts, "_deal").sortWithinPartitions("_deal").mapInArrow(tidy(_encode_words(shared)), "_block long, _deal int, _ids binary")
     coded = coded.repartition(parts, "_block")
     return blocks.groupBy("_block").cogroup(coded.groupBy("_block")).applyInArrow(_assemble(shared, deals, to_arrow_schema(schema)), schema)
 
@@ -266,4 +267,4 @@ def decode_documents(encoded: DataFrame, ids_col: str = "ids", *, ranks: str | N
     shared = encoded.sparkSession.sparkContext.broadcast(load_ranks(ranks or rank_path()))
     own = encoded.drop("decoded")
     schema = T.StructType([*own.schema, T.StructField("decoded", T.BinaryType())])
-    return own.mapInArrow(_decode(shared, to_arrow_schema(schema), own.columns.index(ids_col)), schema)
+    return own.mapInArrow(tidy(_decode(shared, to_arrow_schema(schema), own.columns.index(ids_col))), schema)

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilo.llm.graph import components
+from vigilo.llm.memory import tidy
 from vigilo.llm.words import mix, run_hashes, split_words
 from vigilo.sources.store import materialize
 
@@ -231,7 +232,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kind = texts.schema["id"].dataType
     arrow_id = to_arrow_type(kind)
     top = (
-        texts.select("text").mapInArrow(_frequent_rows(ngram), "gram long, n long")
+        texts.select("text").mapInArrow(tidy(_frequent_rows(ngram)), "gram long, n long")
         .groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()
     )
     grams = top.column("gram").to_numpy().view(np.uint64)
@@ -240,7 +241,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     longs = T.ArrayType(T.LongType())
     matrix = materialize(
         texts.mapInArrow(
-            _matrix_rows(ngram, percent, frequent, arrow_id),
+            tidy(_matrix_rows(ngram, percent, frequent, arrow_id)),
             T.StructType([T.StructField("id", kind), *[T.StructField(c, T.LongType()) for c in ("n", "low", "high")], T.StructField("parity", longs), T.StructField("lead", longs)]),
         ),
         "ngram-rows",
@@ -250,7 +251,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = matrix.select(F.explode("lead").alias("gram")).groupBy("gram").count().where("count > 1")
     marks = spark.sparkContext.broadcast(_marks(shared))
     entry = T.StructType([T.StructField("id", kind), T.StructField("n", T.LongType()), T.StructField("pos", T.IntegerType()), T.StructField("gram", T.LongType())])
-    lead = matrix.select("id", "n", "lead").mapInArrow(_marked_entries(marks), entry)
+    lead = matrix.select("id", "n", "lead").mapInArrow(tidy(_marked_entries(marks)), entry)
     lead = materialize(lead.join(distinct.select("id"), "id", "left_semi").dropDuplicates(["id", "gram"]), "marked-entries")
     blocks = lead.groupBy("gram").agg(F.count("*").alias("block")).where("block > 1")
     entries = materialize(lead.join(materialize(blocks, "shared-ngrams"), "gram"), "shared-entries")
@@ -273,7 +274,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = materialize(members, "compared-ids")
     sets = materialize(
         texts.join(members, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(
-            _set_rows(ngram, arrow_id), T.StructType([T.StructField("id", kind), T.StructField("grams", longs)])
+            tidy(_set_rows(ngram, arrow_id)), T.StructType([T.StructField("id", kind), T.StructField("grams", longs)])
         ),
         "compared-sets",
     )

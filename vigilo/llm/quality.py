@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigilo.llm.memory import tidy
 from vigilo.llm.words import Words, split_words
 
 PASSAGE_WORDS = 50
@@ -123,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     share = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     drawn = [known.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(sample) for k in (0, 1)]
     drawn = F.broadcast(drawn[0].unionByName(drawn[1]))  # at most 2 * sample rows
-    bags = docs.join(drawn, docs[id_col] == drawn["_id"]).select("_label", F.col(text_col)).mapInArrow(_sample_rows, "label int, bag binary").toPandas()
+    bags = docs.join(drawn, docs[id_col] == drawn["_id"]).select("_label", F.col(text_col)).mapInArrow(tidy(_sample_rows), "label int, bag binary").toPandas()
     bags = bags.sort_values(["label", "bag"])  # the order in which tasks end must not matter
     label = bags["label"].to_numpy(np.float32)
     if len(set(label)) < 2:
@@ -154,4 +155,4 @@ def score_quality(docs: DataFrame, model: dict[str, np.ndarray] | None, text_col
 
     own = docs.drop("score")
     schema = T.StructType([*own.schema, T.StructField("score", T.DoubleType())])
-    return own.mapInArrow(_score_rows(model, to_arrow_schema(schema), own.columns.index(text_col)), schema)
+    return own.mapInArrow(tidy(_score_rows(model, to_arrow_schema(schema), own.columns.index(text_col))), schema)

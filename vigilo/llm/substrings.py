@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilo.llm.columns import free_name
+from vigilo.llm.memory import tidy
 from vigilo.llm.words import join_hashes, run_hashes, split_words
 from vigilo.sources.store import materialize
 
@@ -176,7 +177,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     arrow_id = to_arrow_type(kind)
     place = T.StructType([T.StructField("_id", kind), T.StructField("_start", T.IntegerType())])
     pieces = texts.mapInArrow(
-        _piece_rows(window, anchor, arrow_id),
+        tidy(_piece_rows(window, anchor, arrow_id)),
         T.StructType([*place, T.StructField("_edges", T.IntegerType()), T.StructField("_anchor", T.LongType()), T.StructField("_path", T.LongType())]),
     )
     shared = materialize(pieces.groupBy("_anchor").count().where("count > 1").select("_anchor"), "shared-anchors")
@@ -198,7 +199,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     edges = materialize(
         texts.join(opened, texts["_id"].eqNullSafe(opened["_id"])).select(texts["_id"], "_text", "_open").mapInArrow(
-            _opened_rows(window, arrow_id),
+            tidy(_opened_rows(window, arrow_id)),
             T.StructType([*place, T.StructField("_anchor", T.LongType()), T.StructField("_edge", T.LongType()), T.StructField("_copies", T.LongType())]),
         ),
         "single-edges",
@@ -236,4 +237,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     schema = T.StructType([*kept.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     joined = kept.join(spans, kept[id_col].eqNullSafe(spans[span_id]), "left").drop(span_id)
-    return joined.mapInArrow(_cut_rows(to_arrow_schema(schema), kept.columns.index(text_col)), schema)
+    return joined.mapInArrow(tidy(_cut_rows(to_arrow_schema(schema), kept.columns.index(text_col))), schema)
